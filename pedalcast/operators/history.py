@@ -97,12 +97,13 @@ def hourly_availability(readings: DataFrame, as_of: TimeLike, lookback_days: int
     )
 
 
-def daily_coverage(readings: DataFrame, relative_sd: float = 0.005) -> DataFrame:
+def daily_coverage(readings: DataFrame, relative_sd: float = 0.0075) -> DataFrame:
     """Readings (exact) and reporting stations (HyperLogLog++) per day.
 
-    ``relative_sd`` 0.005 keeps the distinct-station estimate well inside
-    2% of the true count; the sketch is a few kilobytes per day, so the
-    aggregate stays map-side combined however many rows a day holds.
+    ``relative_sd`` 0.0075 gives a sketch of 2^15 registers (standard error
+    about 0.6%), so a 2% error is a 3.5-sigma event; the sketch is a few
+    tens of kilobytes per day and task, and the aggregate stays map-side
+    combined however many rows a day holds.
     """
     return readings.groupBy("scraped_date").agg(
         F.count(F.lit(1)).alias("readings"),
