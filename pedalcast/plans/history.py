@@ -76,13 +76,14 @@ def hourly_weather_forecast(spark: SparkSession, data_dir: str, start: TimeLike
 
 
 HOURLY_WEATHER_FORECAST_SQL = """
-WITH f AS (SELECT DISTINCT * FROM weather_forecasts),
-cur AS (
-  SELECT * FROM f
-  QUALIFY generated_at = max(generated_at) OVER (PARTITION BY location_key, forecast_time)),
-one AS (
-  SELECT * FROM cur
-  QUALIFY row_number() OVER (PARTITION BY location_key, forecast_time ORDER BY generated_at) = 1)
+WITH one AS (
+  SELECT * FROM (SELECT DISTINCT * FROM weather_forecasts)
+  QUALIFY row_number() OVER (
+    PARTITION BY location_key, forecast_time
+    ORDER BY generated_at DESC, timezone_offset_seconds DESC NULLS LAST, temperature DESC NULLS LAST,
+             feels_like DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
+             wind_speed DESC NULLS LAST, wind_deg DESC NULLS LAST, clouds DESC NULLS LAST,
+             weather_main DESC NULLS LAST, weather_description DESC NULLS LAST, pop DESC NULLS LAST) = 1)
 SELECT date_trunc('hour', forecast_time) AS hour_ts, avg(wind_speed) AS wind_speed,
        avg(temperature) AS temperature,
        arg_max(weather_main, lower(strip_accents(weather_main))) AS weather_main
@@ -92,6 +93,34 @@ WHERE forecast_time >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
 GROUP BY 1
 """
 
+LATEST_WEATHER_FORECAST_SQL = """
+SELECT location_key, forecast_time, forecast_time::DATE AS forecast_date, generated_at,
+       timezone_offset_seconds, temperature, feels_like, humidity, pressure, wind_speed, wind_deg,
+       clouds, weather_main, weather_description, pop
+FROM (SELECT DISTINCT * FROM weather_forecasts)
+QUALIFY row_number() OVER (
+  PARTITION BY location_key, forecast_time
+  ORDER BY generated_at DESC, timezone_offset_seconds DESC NULLS LAST, temperature DESC NULLS LAST,
+           feels_like DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
+           wind_speed DESC NULLS LAST, wind_deg DESC NULLS LAST, clouds DESC NULLS LAST,
+           weather_main DESC NULLS LAST, weather_description DESC NULLS LAST, pop DESC NULLS LAST) = 1
+"""
+
+WEATHER_FORECAST_WINDOW_SQL = """
+SELECT location_key, forecast_time, temperature, feels_like, humidity, pressure, wind_speed, wind_deg,
+       clouds, pop, weather_main, weather_description
+FROM (SELECT DISTINCT * FROM weather_forecasts
+      WHERE forecast_time >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
+        AND forecast_time < TIMESTAMPTZ '2026-02-23 00:00:00+00' + INTERVAL 72 HOUR)
+QUALIFY row_number() OVER (
+  PARTITION BY location_key, forecast_time
+  ORDER BY generated_at DESC, timezone_offset_seconds DESC NULLS LAST, temperature DESC NULLS LAST,
+           feels_like DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
+           wind_speed DESC NULLS LAST, wind_deg DESC NULLS LAST, clouds DESC NULLS LAST,
+           weather_main DESC NULLS LAST, weather_description DESC NULLS LAST, pop DESC NULLS LAST) = 1
+ORDER BY forecast_time, location_key
+"""
+
 
 def latest_weather_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce forecast revisions to the newest per location and target hour, stored by forecast date.
@@ -258,6 +287,25 @@ def data_sufficiency(
     return hist.data_sufficiency(read_table(spark, data_dir, "station_readings"), as_of, min_rows, max_age_hours, min_lookback_days)
 
 
+DATA_SUFFICIENCY_SQL = """
+WITH a AS (
+  SELECT count(*) FILTER (WHERE scraped_at >= TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 7 DAY) AS rows_in_window,
+         max(scraped_at) AS newest_at, min(scraped_at) AS oldest_at
+  FROM station_readings)
+SELECT NOT (rows_in_window < 5000
+            OR newest_at IS NULL OR newest_at < TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 48 HOUR
+            OR oldest_at IS NULL OR oldest_at > TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 7 DAY) AS ok,
+       CASE WHEN rows_in_window < 5000 THEN 'too few rows in the last 7 days: ' || rows_in_window || ' < 5000'
+            WHEN newest_at IS NULL OR newest_at < TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 48 HOUR
+              THEN 'newest reading is more than 48 hours old'
+            WHEN oldest_at IS NULL OR oldest_at > TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 7 DAY
+              THEN 'history spans less than 7 days'
+            ELSE 'data is sufficient' END AS reason,
+       rows_in_window, newest_at, oldest_at
+FROM a
+"""
+
+
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, stations, time ranges and mean bikes of history and weather."""
     use_utc(spark)

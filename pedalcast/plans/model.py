@@ -288,6 +288,58 @@ def recursive_forecast(
     return fc.recursive_forecast(stations, wx_hours, REFERENCE_INTERCEPT, REFERENCE_BETAS, hours, clamp)
 
 
+# Newest revision per (location, target hour); among revisions with the same
+# generated_at the greatest row wins (NULL lowest), as in the Spark job.
+CURRENT_FORECAST_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM weather_forecasts)
+QUALIFY row_number() OVER (
+  PARTITION BY location_key, forecast_time
+  ORDER BY generated_at DESC, timezone_offset_seconds DESC NULLS LAST, temperature DESC NULLS LAST,
+           feels_like DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
+           wind_speed DESC NULLS LAST, wind_deg DESC NULLS LAST, clouds DESC NULLS LAST,
+           weather_main DESC NULLS LAST, weather_description DESC NULLS LAST, pop DESC NULLS LAST) = 1
+"""
+
+RECURSIVE_FORECAST_SQL = (
+    "WITH RECURSIVE cur AS ("
+    + CURRENT_FORECAST_SQL
+    + """),
+hw AS (
+  SELECT date_trunc('hour', forecast_time) AS hour_ts, avg(wind_speed) AS w, avg(temperature) AS t,
+         arg_max(weather_main, lower(strip_accents(weather_main))) AS m
+  FROM cur
+  WHERE forecast_time >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
+    AND forecast_time < TIMESTAMPTZ '2026-02-23 00:00:00+00' + INTERVAL 24 HOUR
+  GROUP BY 1),
+terms AS (
+  SELECT hour_ts, row_number() OVER (ORDER BY hour_ts) AS k,
+         2.0 - 0.05 * w + 0.1 * t - CASE WHEN lower(m) = 'rain' THEN 1.0 ELSE 0.0 END
+           + 0.5 * sin(2 * pi() * hour(hour_ts) / 24) + 0.5 * cos(2 * pi() * hour(hour_ts) / 24) AS c
+  FROM hw WHERE w IS NOT NULL AND t IS NOT NULL),
+rec AS (
+  SELECT station_id, 0 AS k, available_bikes::DOUBLE AS p, NULL::TIMESTAMPTZ AS hour_ts FROM station_snapshot
+  UNION ALL
+  SELECT r.station_id, r.k + 1, greatest(0.0, 0.8 * r.p + t.c), t.hour_ts
+  FROM rec r JOIN terms t ON t.k = r.k + 1)
+SELECT station_id, hour_ts AS forecast_time, p AS available_bike FROM rec WHERE k > 0
+"""
+)
+
+UPSAMPLE_FORECAST_SQL = (
+    "WITH hourly AS ("
+    + RECURSIVE_FORECAST_SQL
+    + """),
+grid AS (
+  SELECT s.station_id, g.slot
+  FROM (SELECT DISTINCT station_id FROM hourly) s,
+       generate_series(TIMESTAMPTZ '2026-02-23 00:00:00+00',
+                       TIMESTAMPTZ '2026-02-23 23:55:00+00', INTERVAL 5 MINUTE) g(slot))
+SELECT g.station_id, g.slot AS forecast_time, h.available_bike
+FROM grid g ASOF JOIN hourly h ON g.station_id = h.station_id AND h.forecast_time <= g.slot
+"""
+)
+
+
 def upsample_forecast(
     spark: SparkSession,
     data_dir: str,

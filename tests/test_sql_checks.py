@@ -11,6 +11,10 @@ CASES = [
     ("weekly_profile", history.weekly_profile, history.WEEKLY_PROFILE_SQL, False),
     ("hourly_availability", history.hourly_availability, history.HOURLY_AVAILABILITY_SQL, False),
     ("hourly_weather", history.hourly_weather, history.HOURLY_WEATHER_SQL, False),
+    ("hourly_weather_forecast", history.hourly_weather_forecast, history.HOURLY_WEATHER_FORECAST_SQL, False),
+    ("latest_weather_forecast", history.latest_weather_forecast, history.LATEST_WEATHER_FORECAST_SQL, False),
+    ("weather_forecast_window", history.weather_forecast_window, history.WEATHER_FORECAST_WINDOW_SQL, True),
+    ("data_sufficiency", history.data_sufficiency, history.DATA_SUFFICIENCY_SQL, False),
     ("latest_weather", history.latest_weather, history.LATEST_WEATHER_SQL, False),
     ("weather_card", history.weather_card, history.WEATHER_CARD_SQL, False),
     ("rain_alert", history.rain_alert, history.RAIN_ALERT_SQL, False),
@@ -28,6 +32,8 @@ CASES = [
     ("training_set", model.training_set, model.TRAINING_SET_SQL, False),
     ("design_matrix", model.design_matrix, model.DESIGN_MATRIX_SQL, False),
     ("forecast_accuracy", model.forecast_accuracy, model.FORECAST_ACCURACY_SQL, False),
+    ("recursive_forecast", model.recursive_forecast, model.RECURSIVE_FORECAST_SQL, False),
+    ("upsample_forecast", model.upsample_forecast, model.UPSAMPLE_FORECAST_SQL, False),
     ("research_clean", research.research_clean, research.RESEARCH_CLEAN_SQL, False),
     ("research_features", research.research_features, research.RESEARCH_FEATURES_SQL, False),
     ("regression_metrics", research.regression_metrics, research.REGRESSION_METRICS_SQL, False),
