@@ -34,6 +34,17 @@ STATION_COLUMNS = (
 )
 
 
+def station_ids(snapshot: DataFrame, readings: DataFrame) -> DataFrame:
+    """Sorted distinct station ids of the snapshot, or of history when the snapshot is empty."""
+    source = snapshot if not snapshot.isEmpty() else readings
+    return source.select("station_id").where(F.col("station_id").isNotNull()).distinct().orderBy("station_id")
+
+
+def preview(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``keys``: a reproducible look at a table (a top-n, not a sample)."""
+    return df.orderBy(*keys).limit(int(n))
+
+
 def current_stations(snapshot: DataFrame) -> DataFrame:
     """Every station's latest state, without banking, bonus and update time."""
     return snapshot.select(*STATION_COLUMNS).orderBy("station_id")

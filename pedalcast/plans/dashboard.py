@@ -17,6 +17,17 @@ from pedalcast.sources.store import export_json
 from pedalcast.sources.tables import read_table
 
 
+def station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted ids of the stations to forecast: the snapshot's, else history's."""
+    use_utc(spark)
+    return views.station_ids(read_table(spark, data_dir, "station_snapshot"), read_table(spark, data_dir, "station_readings"))
+
+
+STATION_IDS_SQL = """
+SELECT DISTINCT station_id FROM station_snapshot WHERE station_id IS NOT NULL ORDER BY station_id
+"""
+
+
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's latest state from the snapshot, ordered by station."""
     use_utc(spark)

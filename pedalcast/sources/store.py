@@ -83,3 +83,32 @@ def export_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, NULL fields written as null rather than dropped."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
+
+
+class DuplicateKeyError(ValueError):
+    """Raised when an append finds keys that the stored table already holds."""
+
+
+def append_new(
+    incoming: DataFrame,
+    stored: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    date_col: str,
+    on_duplicate: str = "ignore",
+) -> DataFrame:
+    """Append rows to a date-partitioned history table at ``path``.
+
+    ``on_duplicate="ignore"`` appends only keys the stored table lacks, so a
+    replayed batch appends nothing; ``"error"`` refuses the whole batch when
+    any key is already stored.  Returns the rows appended.
+    """
+    if on_duplicate not in ("ignore", "error"):
+        raise ValueError("on_duplicate must be 'ignore' or 'error'")
+    fresh = not_yet_stored(incoming, stored, keys)
+    if on_duplicate == "error":
+        clash = incoming.join(stored.select(*keys), list(keys), "left_semi")
+        if not clash.isEmpty():
+            raise DuplicateKeyError("the batch holds keys that are already stored")
+    fresh.write.mode("append").partitionBy(date_col).parquet(path)
+    return fresh

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from pedalcast.operators import history as hist
 from pedalcast.operators import views
@@ -133,3 +134,36 @@ def test_snapshot_changes_classes(spark):
         5: ("added", None, "off"),
         6: ("removed", "ok", None),
     }
+
+
+def test_station_ids_fall_back_to_history(spark, small):
+    snap = spark.read.parquet(f"{small}/station_snapshot.parquet")
+    readings = spark.read.parquet(f"{small}/station_readings.parquet")
+    ids = [r.station_id for r in views.station_ids(snap, readings).collect()]
+    assert ids == sorted(set(pd.read_parquet(f"{small}/station_snapshot.parquet").station_id))
+    from_history = [r.station_id for r in views.station_ids(snap.limit(0), readings).collect()]
+    assert from_history == sorted(set(pd.read_parquet(f"{small}/station_readings.parquet").station_id))
+
+
+def test_append_refuses_or_skips_stored_keys(spark, small, scratch):
+    from pedalcast.sources.store import DuplicateKeyError, append_new
+
+    stored = spark.read.parquet(f"{small}/station_readings.parquet")
+    batch = stored.limit(5)
+    with pytest.raises(DuplicateKeyError):
+        append_new(batch, stored, f"{scratch}/h", ["station_id", "scraped_at"], "scraped_date", on_duplicate="error")
+    assert append_new(batch, stored, f"{scratch}/h2", ["station_id", "scraped_at"], "scraped_date").count() == 0
+
+
+def test_research_csv_round_trip(spark, small, scratch):
+    from pedalcast.sources.research import read_research_csv
+
+    raw = spark.read.parquet(f"{small}/research_readings.parquet")
+    raw.write.option("header", "true").csv(f"{scratch}/csv")
+    back = read_research_csv(spark, f"{scratch}/csv")
+    assert [f.name for f in back.schema] == raw.columns
+    # CSV has no empty-versus-missing distinction; both are unreadable times and drop out when cleaned.
+    from pedalcast.operators.research import research_clean
+
+    a, b = research_clean(back), research_clean(raw)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
