@@ -10,6 +10,7 @@ import pytest
 from pedalcast.operators import history as hist
 from pedalcast.operators import views
 from pedalcast.operators import weather as wx
+from pedalcast.plans import history as history_jobs
 from pedalcast.plans import model
 from pedalcast.sources.schemas import FORECAST_STORE, STATION_READINGS, WEATHER_FORECASTS
 from pedalcast.sources.store import merge_by_key
@@ -167,3 +168,50 @@ def test_research_csv_round_trip(spark, small, scratch):
 
     a, b = research_clean(back), research_clean(raw)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_quantiles_within_rank_tolerance(spark, small):
+    import math
+
+    got = history_jobs.availability_quantiles(spark, small).toPandas().set_index("station_id")
+    raw = pd.read_parquet(f"{small}/station_readings.parquet").drop_duplicates()
+    raw = raw[raw.scraped_at >= pd.Timestamp("2026-02-16", tz="UTC")]
+    for sid, grp in raw.groupby("station_id"):
+        values = sorted(grp.available_bikes)
+        n = len(values)
+        assert got.loc[sid, "readings"] == n
+        tol = max(1, math.floor(0.01 * n))
+        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            v = got.loc[sid, col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_coverage_counts(spark, small):
+    got = history_jobs.daily_coverage_approx(spark, small).toPandas().set_index("scraped_date")
+    raw = pd.read_parquet(f"{small}/station_readings.parquet")
+    for day, grp in raw.groupby("scraped_date"):
+        assert got.loc[day, "readings"] == len(grp)
+        assert abs(got.loc[day, "stations"] - grp.station_id.nunique()) <= 0.02 * grp.station_id.nunique()
+        assert got.loc[day, "bikes_mean"] == pytest.approx(grp.available_bikes.mean())
+
+
+def test_station_documents(spark, small, scratch):
+    import json
+
+    from pedalcast.plans import dashboard
+
+    docs = dashboard.current_stations_json(spark, small, out_dir=f"{scratch}/json").toPandas()
+    snap = pd.read_parquet(f"{small}/station_snapshot.parquet").set_index("station_id")
+    keys = {"station_id", "name", "address", "latitude", "longitude", "available_bikes", "available_stands", "capacity", "status", "scraped_at"}
+    for r in docs.itertuples():
+        d = json.loads(r.doc)
+        assert set(d) == keys
+        row = snap.loc[r.station_id]
+        assert d["name"] == (None if pd.isna(row["name"]) else row["name"])
+        assert d["scraped_at"] == row["scraped_at"].strftime("%Y-%m-%dT%H:%M:%SZ")
+        assert (d["latitude"] is None) == pd.isna(row["latitude"])
+    written = spark.read.text(f"{scratch}/json").count()
+    assert written == len(docs)
+
