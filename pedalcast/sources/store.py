@@ -62,13 +62,21 @@ def merge_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return kept.unionByName(incoming.select(*existing.columns))
 
 
-def not_yet_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_yet_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], date_col: str | None = None) -> DataFrame:
     """Incoming rows whose key the stored table lacks.
 
-    When the key includes the table's date column, a date-partitioned
-    stored table is pruned to the dates of the incoming rows.
+    With ``date_col`` (a key column that partitions the stored table), the
+    stored keys are first narrowed to the dates of the incoming rows by a
+    semi-join with those dates.  The date list is one row per calendar day
+    of the batch, so it is broadcast, and Spark prunes the stored table's
+    partitions at run time: the check reads the days being appended, not
+    the whole history.
     """
-    return incoming.join(stored.select(*keys), list(keys), "left_anti")
+    candidates = stored.select(*keys)
+    if date_col is not None:
+        days = incoming.select(date_col).distinct()
+        candidates = candidates.join(F.broadcast(days), date_col, "left_semi")
+    return incoming.join(candidates, list(keys), "left_anti")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -105,7 +113,7 @@ def append_new(
     """
     if on_duplicate not in ("ignore", "error"):
         raise ValueError("on_duplicate must be 'ignore' or 'error'")
-    fresh = not_yet_stored(incoming, stored, keys)
+    fresh = not_yet_stored(incoming, stored, keys, date_col if date_col in keys else None)
     if on_duplicate == "error":
         clash = incoming.join(stored.select(*keys), list(keys), "left_semi")
         if not clash.isEmpty():
