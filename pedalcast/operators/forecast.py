@@ -125,14 +125,28 @@ def upsample_forecast(hourly: DataFrame, start: TimeLike, hours: int, step_minut
 def observed_pairs(forecasts: DataFrame, readings: DataFrame, slot_minutes: int = 5) -> DataFrame:
     """Pair each forecast row with the mean bikes observed in [forecast_time, + slot).
 
-    A range join made an equi-join: readings are first reduced to one row
-    per (station, instant) after removing exact repeats, then bucketed by
-    slot width; each forecast looks only at the (at most two) buckets its
+    A range join made an equi-join: readings within the forecasts' time span
+    (two bounds collected from the forecasts) are reduced to one row per
+    (station, instant) after removing exact repeats, then bucketed by slot
+    width; each forecast looks only at the (at most two) buckets its
     interval touches.  A busy station's readings spread over many buckets,
     so no join key holds more than a slot's worth of rows.
     """
     width = int(slot_minutes) * 60
-    r = exact_distinct(readings.select("station_id", "scraped_at", "scraped_date", "available_bikes", "available_stands", "capacity", "status"))
+    span = forecasts.agg(
+        F.min(F.unix_micros("forecast_time")).alias("lo"), F.max(F.unix_micros("forecast_time")).alias("hi")
+    ).first()
+    cols = ("station_id", "scraped_at", "scraped_date", "available_bikes", "available_stands", "capacity", "status")
+    if span["lo"] is None:
+        return forecasts.select("station_id", "forecast_time", "available_bike", F.lit(None).cast("double").alias("actual")).limit(0)
+    # Only readings inside the forecasts' time span can pair; the bound on the
+    # date column lets a date-partitioned history skip every other day.
+    lo = F.timestamp_micros(F.lit(int(span["lo"])))
+    hi = F.timestamp_micros(F.lit(int(span["hi"]) + width * 1_000_000))
+    window = readings.select(*cols).where(
+        (F.col("scraped_at") >= lo) & (F.col("scraped_at") < hi) & (F.col("scraped_date") >= F.to_date(lo)) & (F.col("scraped_date") <= F.to_date(hi))
+    )
+    r = exact_distinct(window)
     inst = r.groupBy("station_id", "scraped_at").agg(
         F.sum(F.col("available_bikes").cast("double")).alias("s"),
         F.count(F.lit(1)).alias("n"),
