@@ -132,17 +132,18 @@ def _select_source(
     min_rows: int,
     max_age_hours: float,
     use_fallback: bool,
-) -> DataFrame:
+) -> tuple[DataFrame, str]:
+    """The chosen training rows (checkpointed, with a ``source`` column) and their source."""
     real = feat.training_set(readings, observations, as_of, lookback_days)
     if not use_fallback:
-        return real.withColumn("source", F.lit("real"))
+        return materialize(real.withColumn("source", F.lit("real"))), "real"
     verdict = hist.data_sufficiency(readings, as_of, min_rows, max_age_hours, lookback_days).first()
     if verdict["ok"]:
-        real = materialize(real)
-        if not real.isEmpty():
-            return real.withColumn("source", F.lit("real"))
+        chosen = materialize(real.withColumn("source", F.lit("real")))
+        if not chosen.isEmpty():
+            return chosen, "real"
     stand_in = fallback.select(*feat.TRAINING_COLUMNS).na.drop()
-    return stand_in.withColumn("source", F.lit("fallback"))
+    return materialize(stand_in.withColumn("source", F.lit("fallback"))), "fallback"
 
 
 def select_training_source(
@@ -156,7 +157,7 @@ def select_training_source(
 ) -> DataFrame:
     """Real hourly history when the data gate passes, else the supplied stand-in rows, labelled."""
     use_utc(spark)
-    return _select_source(
+    rows, _ = _select_source(
         read_table(spark, data_dir, "station_readings"),
         read_table(spark, data_dir, "weather_observations"),
         read_table(spark, data_dir, "fallback_hourly"),
@@ -166,6 +167,7 @@ def select_training_source(
         max_age_hours,
         use_fallback,
     )
+    return rows
 
 
 @dataclass
@@ -190,13 +192,10 @@ def train_model(
     max_age_hours: float = D.MAX_AGE_HOURS,
 ) -> TrainingResult:
     """Gate, choose rows, build features, fit and save the model under ``model_path``."""
-    rows = materialize(
-        _select_source(readings, observations, fallback, as_of, lookback_days, min_rows, max_age_hours, use_fallback)
-    )
+    rows, source = _select_source(readings, observations, fallback, as_of, lookback_days, min_rows, max_age_hours, use_fallback)
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("no training rows")
-    source = rows.select("source").first()["source"]
     coefs = ridge_fit(feat.design_matrix(rows), alpha, include_station_fe)
     save_model(
         coefs,
