@@ -13,6 +13,7 @@ stage reads a written table rather than a long lineage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from pedalcast.sources.schemas import FORECAST_STORE, PROFILE_STORE
 from pedalcast.sources.store import merge_by_key, write_table
 from pedalcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Fixed coefficients of the stand-alone recursive forecast (a documented
 # reference model, used to check the recursion without a fit).
 REFERENCE_INTERCEPT = 2.0
@@ -207,6 +210,7 @@ def train_model(
         n_rows=n_rows,
         source=source,
     )
+    log.info("trained on %d %s rows; model saved in %s", n_rows, source, model_path)
     saved = load_model(readings.sparkSession, model_path).coefficients
     out = saved.withColumn("source", F.lit(source)).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
     return TrainingResult(out, model_path, source, n_rows)
@@ -378,7 +382,9 @@ def predict_and_store(
     written = materialize(rows.withColumn("updated_at", F.current_timestamp()))
     merged = merge_by_key(store.select(*FORECAST_STORE.fieldNames()), written, ["station_id", "forecast_time"])
     write_table(merged, out_path)
-    return written.select("station_id", "forecast_time", "available_bike"), written.count()
+    n_written = written.count()
+    log.info("stored %d forecast rows in %s", n_written, out_path)
+    return written.select("station_id", "forecast_time", "available_bike"), n_written
 
 
 def forecast_refresh(
