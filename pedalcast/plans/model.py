@@ -34,10 +34,10 @@ from pedalcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Fixed coefficients of the stand-alone recursive forecast (a documented
-# reference model, used to check the recursion without a fit).
-REFERENCE_INTERCEPT = 2.0
-REFERENCE_BETAS = {
+# Fixed coefficients of the stand-alone recursive forecast: a documented
+# check model that exercises the recursion without a fit.
+FIXED_INTERCEPT = 2.0
+FIXED_BETAS = {
     "lag_1h": 0.8,
     "wind_speed": -0.05,
     "temp": 0.1,
@@ -283,12 +283,12 @@ def recursive_forecast(
     hours: int = D.FORECAST_HOURS,
     clamp: bool = True,
 ) -> DataFrame:
-    """Hourly forecast per snapshot station with the reference coefficients and no station effects."""
+    """Hourly forecast per snapshot station with the fixed check coefficients and no station effects."""
     use_utc(spark)
     t0 = fc.floor_to_hour(start)
     wx_hours = wx.hourly_weather_forecast(read_table(spark, data_dir, "weather_forecasts"), t0, hours_after(t0, hours))
     stations = _snapshot_levels(read_table(spark, data_dir, "station_snapshot")).withColumn("gamma", F.lit(0.0))
-    return fc.recursive_forecast(stations, wx_hours, REFERENCE_INTERCEPT, REFERENCE_BETAS, hours, clamp)
+    return fc.recursive_forecast(stations, wx_hours, FIXED_INTERCEPT, FIXED_BETAS, hours, clamp)
 
 
 # Newest revision per (location, target hour); among revisions with the same
@@ -350,7 +350,7 @@ def upsample_forecast(
     hours: int = D.FORECAST_HOURS,
     step_minutes: int = D.STEP_MINUTES,
 ) -> DataFrame:
-    """The reference recursive forecast carried onto the 5-minute grid."""
+    """The fixed-coefficient recursive forecast carried onto the 5-minute grid."""
     hourly = recursive_forecast(spark, data_dir, start, hours)
     return fc.upsample_forecast(hourly, fc.floor_to_hour(start), hours, step_minutes)
 
