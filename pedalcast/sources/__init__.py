@@ -1,0 +1 @@
+"""Declared schemas, table readers, feed parsers, writers and model storage."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest and live views, resumable from their checkpoints."""
