@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -94,7 +95,13 @@ def test_live_status_ignores_late_rows_and_resumes(spark, small, scratch):
     assert (merged.stands == merged.available_stands).all()
 
 
-def test_live_weather_card_equals_batch(spark, small, scratch):
+@pytest.fixture(params=["small", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_live_weather_card_equals_batch(spark, folder, scratch):
+    small = folder
     data = f"{scratch}/data"
     os.makedirs(data)
     files = _split_table(small, data, "weather_observations", 3)
@@ -118,7 +125,8 @@ def test_profile_stream_equals_batch_with_replayed_rows(spark, small, scratch):
     assert_frames_match(got, batch)
 
 
-def test_hourly_stream_equals_brute_force(spark, small, scratch):
+def test_hourly_stream_equals_brute_force(spark, folder, scratch):
+    small = folder
     data, files = _readings_folder(small, scratch, 3)
     _land(files[:1])
     work = f"{scratch}/work"
