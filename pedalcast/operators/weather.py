@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.calendar import TimeLike, days_before, hour_bucket, hours_after, ts, utc_date
 from pedalcast.functions.conditions import greatest_condition, mentions_rain
 from pedalcast.functions.display import half_up, weather_category, weather_text
-from pedalcast.operators.history import exact_distinct, since
+from pedalcast.operators.history import since
 
 MEASURES = (
     "timezone_offset_seconds",
@@ -49,8 +49,12 @@ def hourly_weather(observations: DataFrame, as_of: TimeLike, lookback_days: int
 
     Hours whose means are NULL are kept; the training join drops them.
     """
-    rows = exact_distinct(since(observations, "observed_at", days_before(as_of, lookback_days), "obs_date"))
-    return hourly_conditions(rows, "observed_at")
+    needed = observations.select("location_key", "observed_at", "obs_date", "wind_speed", "temperature", "weather_main")
+    recent = since(needed, "observed_at", days_before(as_of, lookback_days), "obs_date")
+    # Observations that share (location_key, observed_at) are copies of one
+    # reading, so de-duplicating on that key removes exactly the repeats
+    # while the scan reads only the columns the hourly means need.
+    return hourly_conditions(recent.dropDuplicates(["location_key", "observed_at"]), "observed_at")
 
 
 def in_range(df: DataFrame, col: str, start: TimeLike | None, end: TimeLike | None, closed: bool = False) -> DataFrame:
