@@ -173,6 +173,27 @@ def select_training_source(
     return rows
 
 
+SELECT_TRAINING_SOURCE_SQL = (
+    "WITH t AS ("
+    + TRAINING_SET_SQL
+    + """),
+g AS (
+  SELECT count(*) FILTER (WHERE scraped_at >= TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 7 DAY) >= 5000
+         AND max(scraped_at) >= TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 48 HOUR
+         AND min(scraped_at) <= TIMESTAMPTZ '2026-02-23 00:00:00+00' - INTERVAL 7 DAY AS ok
+  FROM station_readings),
+choice AS (SELECT coalesce((SELECT ok FROM g), false) AND (SELECT count(*) FROM t) > 0 AS use_real)
+SELECT t.*, 'real' AS source FROM t WHERE (SELECT use_real FROM choice)
+UNION ALL
+SELECT station_id, hour_ts, y_available_bikes, wind_speed, temperature, weather_main, lag_1h, 'fallback'
+FROM fallback_hourly
+WHERE NOT (SELECT use_real FROM choice)
+  AND station_id IS NOT NULL AND hour_ts IS NOT NULL AND y_available_bikes IS NOT NULL
+  AND wind_speed IS NOT NULL AND temperature IS NOT NULL AND weather_main IS NOT NULL AND lag_1h IS NOT NULL
+"""
+)
+
+
 @dataclass
 class TrainingResult:
     coefficients: DataFrame

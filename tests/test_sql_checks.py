@@ -31,6 +31,7 @@ CASES = [
     ("journey_summary", dashboard.journey_summary, dashboard.JOURNEY_SUMMARY_SQL, False),
     ("training_set", model.training_set, model.TRAINING_SET_SQL, False),
     ("design_matrix", model.design_matrix, model.DESIGN_MATRIX_SQL, False),
+    ("select_training_source", model.select_training_source, model.SELECT_TRAINING_SOURCE_SQL, False),
     ("forecast_accuracy", model.forecast_accuracy, model.FORECAST_ACCURACY_SQL, False),
     ("recursive_forecast", model.recursive_forecast, model.RECURSIVE_FORECAST_SQL, False),
     ("upsample_forecast", model.upsample_forecast, model.UPSAMPLE_FORECAST_SQL, False),
