@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pedalcast.plans import dashboard, history, model, research
+from pedalcast.plans import dashboard, history, ingest, model, research
 from tests.conftest import assert_frames_match, duck_query
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     ("forecast_accuracy", model.forecast_accuracy, model.FORECAST_ACCURACY_SQL, False),
     ("recursive_forecast", model.recursive_forecast, model.RECURSIVE_FORECAST_SQL, False),
     ("upsample_forecast", model.upsample_forecast, model.UPSAMPLE_FORECAST_SQL, False),
+    ("station_feed_rejects", ingest.station_feed_rejects, ingest.STATION_FEED_REJECTS_SQL, False),
+    ("weather_feed_rejects", ingest.weather_feed_rejects, ingest.WEATHER_FEED_REJECTS_SQL, False),
     ("research_clean", research.research_clean, research.RESEARCH_CLEAN_SQL, False),
     ("research_features", research.research_features, research.RESEARCH_FEATURES_SQL, False),
     ("regression_metrics", research.regression_metrics, research.REGRESSION_METRICS_SQL, False),
