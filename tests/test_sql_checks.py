@@ -38,6 +38,7 @@ CASES = [
     ("station_feed_rejects", ingest.station_feed_rejects, ingest.STATION_FEED_REJECTS_SQL, False),
     ("weather_feed_rejects", ingest.weather_feed_rejects, ingest.WEATHER_FEED_REJECTS_SQL, False),
     ("weather_payload_forecasts", ingest.weather_payload_forecasts, ingest.WEATHER_PAYLOAD_FORECASTS_SQL, False),
+    ("weather_ingest", ingest.weather_ingest, ingest.WEATHER_INGEST_SQL, False),
     ("research_clean", research.research_clean, research.RESEARCH_CLEAN_SQL, False),
     ("research_features", research.research_features, research.RESEARCH_FEATURES_SQL, False),
     ("regression_metrics", research.regression_metrics, research.REGRESSION_METRICS_SQL, False),
