@@ -36,6 +36,7 @@ CASES = [
     ("recursive_forecast", model.recursive_forecast, model.RECURSIVE_FORECAST_SQL, False),
     ("upsample_forecast", model.upsample_forecast, model.UPSAMPLE_FORECAST_SQL, False),
     ("station_feed_rejects", ingest.station_feed_rejects, ingest.STATION_FEED_REJECTS_SQL, False),
+    ("station_ingest", ingest.station_ingest, ingest.STATION_INGEST_SQL, False),
     ("weather_feed_rejects", ingest.weather_feed_rejects, ingest.WEATHER_FEED_REJECTS_SQL, False),
     ("weather_payload_forecasts", ingest.weather_payload_forecasts, ingest.WEATHER_PAYLOAD_FORECASTS_SQL, False),
     ("weather_ingest", ingest.weather_ingest, ingest.WEATHER_INGEST_SQL, False),
