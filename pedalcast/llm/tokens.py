@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import struct
+import unicodedata
 
-_WORD = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+import regex
+
+# How a byte-level tokenizer without a pattern of its own cuts text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Capitals whose lower case depends on their neighbours or on the library: sigma and dotted I.
+_CASED_BY_PLACE = re.compile("[" + chr(0x3A3) + chr(0x130) + "]")
 # White space beyond ASCII, and control characters that only some definitions count as white space.
 _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
@@ -22,34 +29,62 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words seen before.
 
-    A tokenizer with a byte-level or white-space split never joins a word with the white space after
-    it, so a text's ids are those of its words (with the white space before them) in a row.  Texts
-    with unusual white space are encoded whole.  ``max_words`` bounds the memory, not the result.
+    A tokenizer's model sees one word at a time, as its split pattern cuts them, so a text's ids are
+    those of its words in a row, and each new word goes through the tokenizer's model once.  Texts
+    with unusual white space or special tokens are encoded whole.  ``max_words`` bounds the memory,
+    not the result.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        spec = json.loads(self.tokenizer.to_str())
+        steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        patterns = [x["pattern"]["Regex"] for x in steps if x["type"] == "Split"]
+        self.split = regex.compile(patterns[0] if patterns else BYTE_LEVEL_WORDS).findall
+        self.normalizer = self.tokenizer.normalizer
+        known = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+        self.lower_case = known == ["NFC", "Replace", "Lowercase"]
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(self.as_bytes(word)[0][0])
+        return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+    def _normal(self, text: str) -> str:
+        if self.lower_case and not _CASED_BY_PLACE.search(text):
+            return unicodedata.normalize("NFC", text).lower()
+        return self.normalizer.normalize_str(text) if self.normalizer else text
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        words = [None if text and _OTHER_SPACE.search(text) else _WORD.findall(text or "") for text in texts]
-        new = set().union(*(x for x in words if x)) - self.known.keys()
-        if len(self.known) + len(new) > self.max_words:
-            self.known = {}
-            new = set().union(*(x for x in words if x))
-        new = list(new)
-        self.known.update(zip(new, self._encode(new)))
-        ids = self.known.__getitem__
-        return [self._encode([text])[0] if x is None else b"".join(map(ids, x)) for text, x in zip(texts, words)]
+        if len(self.words) > self.max_words:
+            self.words = {}
+        words, found = self.words, []
+        for text in texts:
+            text = text or ""
+            if _OTHER_SPACE.search(text) or any(x in text for x in self.special):
+                found.append(self._whole(text))
+                continue
+            cut = self.split(self._normal(text))
+            ids = list(map(words.get, cut))
+            if None in ids:
+                for k, x in enumerate(ids):
+                    if x is None:
+                        word = cut[k]
+                        ids[k] = words[word] = words.get(word) or self._word(word)
+            found.append(b"".join(ids))
+        return found
 
 
 @functools.lru_cache(maxsize=2)
