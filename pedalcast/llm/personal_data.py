@@ -71,17 +71,18 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 def _votes(text: str, kind: str, start: int, end: int) -> list[int]:
     """1 for, -1 against, 0 no opinion: form, checksum or range, words before, neighbours."""
     found, digits = text[start:end], _digits(text[start:end])
-    form = {"email": "." in found or "dot" in found.lower(), "ip": True, "card": len(digits) in (13, 14, 15, 16), "phone": found[0] in "+("}[kind]
-    checks = {
-        "email": 0,
-        "ip": 1 if all(int(x or 0) <= 255 for x in found.split(".")) else -1,
-        "card": 1 if _luhn(digits) else -1,
-        "phone": -1 if digits[-10] in "01" and found[0] != "+" else 1,
-    }[kind] if digits or kind == "email" else 0
+    if kind == "email":
+        form, check = "." in found or "dot" in found.lower(), 0
+    elif kind == "ip":
+        form, check = True, 1 if all(int(x) <= 255 for x in found.split(".")) else -1
+    elif kind == "card":
+        form, check = 13 <= len(digits) <= 16, 1 if _luhn(digits) else -1
+    else:
+        form, check = found[0] in "+(", -1 if digits[-10] in "01" and found[0] != "+" else 1
     before = {x.strip(".,:;()#").lower() for x in text[max(0, start - 40) : start].split()[-3:]}
     named = 1 if before & _ANNOUNCES[kind] else -1 if before & _OTHER_NUMBER else 0
     around = text[start - 1 : start] + text[end : end + 1]
-    return [1 if form else -1, checks, named, -1 if re.search(r"[\w/=_-]", around) else 1]
+    return [1 if form else -1, check, named, -1 if re.search(r"[\w/=_-]", around) else 1]
 
 
 def proposed_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
