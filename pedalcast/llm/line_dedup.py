@@ -15,30 +15,26 @@ from pedalcast.llm.components import connected_components
 from pedalcast.session import materialize
 
 
-def _segments(length: str, edits: int) -> list[tuple[str, str]]:
-    """SQL for the start (from 0) and size of each segment; the last ones are longer by one."""
-    parts = edits + 1
-    base, longer = f"({length} div {parts})", f"({length} % {parts})"
-    starts = [f"({i} * {base} + greatest(0, {i} - ({parts} - {longer})))" for i in range(parts)]
-    return [(start, f"({base} + int({i} >= {parts} - {longer}))") for i, start in enumerate(starts)]
-
+def _keys(edits: int) -> str:
+    """SQL for the keys of a line's substrings that may equal a segment of a line of ``m`` characters.
 
-def _keys(edits: int) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and of its substrings that may equal a segment of another line.
-
-    For a line shorter by ``d`` and its segment ``i``, the substring may start so far from the segment
-    that the edits before it and the edits after it add up to no more than ``edits``.
+    ``m`` is the line's own length ``n`` or less by up to ``edits``.  A substring may start so far from
+    the segment's own place that the edits before it and after it add up to no more than ``edits``.
+    The keys of the line's own segments come first.
     """
-    own = [f"xxhash64(n, {i}, substr(line, {s} + 1, {size}))" for i, (s, size) in enumerate(_segments("n", edits))]
-    probes = []
-    for d in range(edits + 1):
-        for i, (s, size) in enumerate(_segments(f"(n - {d})", edits)):
-            low, high = max(-i, d - (edits - i)), min(i, d + edits - i)
-            probes += [
-                f"if({s} + {move} between 0 and n - {size}, xxhash64(n - {d}, {i}, substr(line, {s} + {move} + 1, {size})), null)"
-                for move in range(low, high + 1)
-            ]
-    return F.expr(f"array({', '.join(own)})"), F.expr(f"array_compact(array({', '.join(probes)}))")
+    parts = edits + 1
+    spots = [
+        (d, i, move)
+        for d in range(parts)
+        for i in range(parts)
+        for move in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)
+    ]
+    spots.sort(key=lambda x: (x[0], x[2] != 0, x[1]))
+    table = ", ".join(f"struct({d} AS d, {i} AS i, {move} AS move)" for d, i, move in spots)
+    # The first segments have m div parts characters, the last m % parts of them one more.
+    size = f"int((n - t.d + t.i) div {parts})"
+    start = " + ".join(f"if(t.i > {i}, int((n - t.d + {i}) div {parts}), 0)" for i in range(edits)) or "0"
+    return f"transform(array({table}), t -> xxhash64(n - t.d, t.i, substr(line, {start} + t.move + 1, {size})))"
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
@@ -71,7 +67,7 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     return F.expr(steps)
 
 
-def line_classes(docs: DataFrame, edits: int = 2, min_length: int = 30) -> DataFrame:
+def line_classes(docs: DataFrame, edits: int = 1, min_length: int = 30) -> DataFrame:
     """Classes of equal and nearly equal lines: doc_id, line (from 0), class (its first line), length.
 
     One row for every line of ``text`` that holds more than white space.  Lines of ``min_length``
@@ -80,14 +76,15 @@ def line_classes(docs: DataFrame, edits: int = 2, min_length: int = 30) -> DataF
     of its lines.  Lines are told apart by 64-bit hashes.  Null and empty texts have no lines; repeated rows share their lines' places;
     an empty table gives no rows; other columns are left out.
     """
-    own, probes = _keys(edits)
     cut = "inline(transform(split(text, '\n'), (x, i) -> struct(i AS place, x AS line, char_length(x) AS n, xxhash64(x) AS id)))"
     lines = docs.select(F.col("doc_id").cast("long"), F.expr(cut)).where("trim(line) <> ''")
-    marks = materialize(lines.select("doc_id", "place", "n", "id"))
+    keys = F.when(F.col("n") >= min_length, F.expr(_keys(edits))).alias("keys")
+    marks = materialize(lines.select("doc_id", "place", "n", "id", keys))
 
-    keyed = lines.where(f"n >= {min_length}").select("id", own.alias("own"), probes.alias("probes"))
-    filed = keyed.select("id", F.explode("own").alias("key")).distinct()
-    sought = keyed.select(F.col("id").alias("other"), F.explode("probes").alias("key")).distinct()
+    # Equal lines go through as one, the first of them.
+    firsts = materialize(marks.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("class"), F.first("keys").alias("keys")))
+    filed = firsts.select("id", F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
+    sought = firsts.select(F.col("id").alias("other"), F.explode("keys").alias("key"))
     met = filed.join(sought, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     met = materialize(met.distinct())
 
@@ -96,8 +93,7 @@ def line_classes(docs: DataFrame, edits: int = 2, min_length: int = 30) -> DataF
     pairs = met.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     groups = connected_components(pairs.where(within_edits("left", "right", edits)).select("a", "b"))
 
-    firsts = marks.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("class"))  # equal lines
-    firsts = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    firsts = firsts.select("id", "class").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = firsts.groupBy("component").agg(F.min("class").alias("class"))
     classes = firsts.select("id", "component").join(least, "component").select("id", "class")
     return marks.join(classes, "id").select("doc_id", F.col("place").alias("line"), "class", F.col("n").alias("length"))
@@ -107,7 +103,7 @@ def _is_first() -> Column:
     return F.col("class.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("class.place") == F.col("line"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2, max_share: float = 0.5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = 1, max_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose class has an earlier line in the corpus; same columns.
 
     A document that consists of such lines for more than ``max_share`` of its characters is a copy
