@@ -97,12 +97,12 @@ def _signatures(docs: DataFrame, words: int, bands: int) -> DataFrame:
 
 
 def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with the Jaccard similarity of their full sets, and whether it reaches ``percent``."""
+    """The pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
     met = pairs.join(left, "a").join(right, "b")
-    return met.select("a", "b", (both / either).alias("similarity"), (both * 100 >= either * percent).alias("linked"))
+    return met.where(both * 100 >= either * percent).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -110,9 +110,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id that
     links reach) and kept (the document is that one).  Documents with equal sets go through as one.
-    Those that share a band are compared with the first of them; where that leaves a band in
-    several groups, the rest of its pairs across groups are compared too, but for those whose sizes or
-    distances to the first rule a link out.  Nothing is capped.  A null or empty text has no shingles and
+    Those that share a band are compared with the most central of them; where that leaves a band in
+    several groups, its members are compared by their differences from it.  Nothing is capped.  A null or empty text has no shingles and
     is linked with nothing; rows that share a doc_id count as one document; an empty table gives no
     rows; other columns are left out.
     """
@@ -121,28 +120,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alike = marks.where("n > 0").groupBy("key_a", "key_b", "n").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     alike = materialize(alike.select("key_a", "key_b", "n", "first.*"))
     rows = alike.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"), "n")
-    shared = rows.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("members")).where("members > 1")
-    rows = materialize(rows.join(shared.select("band", "b"), "band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    rows = materialize(rows.join(shared, "band"))
+    # The centre of a group of copies shares most bands with most of them.
+    common = rows.groupBy("a").agg(F.sum("members").alias("common"))
+    rows = rows.join(common, "a")
+    leader = rows.groupBy("band").agg(F.max(F.struct("common", (-F.col("a")).alias("first"))).alias("x"))
+    rows = materialize(rows.select("band", "a", "n").join(leader.select("band", (-F.col("x.first")).alias("b")), "band"))
 
     first = rows.where("a <> b").select("a", "b").distinct()
     wanted = rows.select(F.col("a").alias("doc_id")).distinct()
     sets = materialize(_sets(docs.join(wanted, "doc_id"), words))
     near = materialize(_checked(first, sets, percent))
-    groups = connected_components(near.where("linked").select("a", "b"))
+    groups = connected_components(near)
 
-    # Bands whose members are still in several groups: compare across the groups.
+    # Bands whose members are still in several groups.  Let x and y be members that the leader does not
+    # join.  Unless x and y differ from the leader in some of the same shingles, they are further from each
+    # other than from the leader, so only members with a difference in common can be linked, and how many
+    # they share gives their similarity.
     member = rows.join(groups.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = member.join(split.select("band"), "band").join(near.select("a", "b", "similarity"), ["a", "b"], "left")
-    member = materialize(member.select("band", "a", "n", "component", F.coalesce("similarity", F.lit(1.0)).alias("similarity")))
-    other = member.toDF("band", "b", "n_b", "component_b", "similarity_b")
-    close = f"a < b AND component <> component_b AND 100 * least(n, n_b) >= {percent} * greatest(n, n_b)"
-    close += f" AND abs(similarity - similarity_b) <= {1 - percent / 100 + 1e-9}"
-    rest = member.join(other, "band").where(close).select("a", "b").distinct()
-    rest = rest.join(near.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = materialize(_checked(rest, sets, percent).where("linked").select("a", "b"))
+    member = member.where("a <> b").join(split.select("band"), "band").select("a", "b", "n", "component").distinct()
+    member = member.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    member = materialize(member.select("b", "a", "n", "component", apart.alias("apart")))
+    member = member.select("b", "a", "n", "component", F.size("apart").alias("d"), F.explode("apart").alias("shingle"))
+    other = member.toDF("b", "a2", "n2", "component2", "d2", "shingle")
+    other = member.join(other, ["b", "shingle"]).where(f"a < a2 AND component <> component2 AND 100 * least(n, n2) >= {percent} * greatest(n, n2)")
+    other = other.groupBy("b", "a", "a2").agg(F.expr("first(d + d2) - 2 * count(*)").alias("apart"), F.first(F.col("n") + F.col("n2")).alias("n"))
+    more = materialize(other.where(f"100 * (n - apart) >= {percent} * (n + apart)").select("a", F.col("a2").alias("b")))
     if more.take(1):
-        groups = connected_components(near.where("linked").select("a", "b").union(more))
+        groups = connected_components(near.union(more))
 
     component = F.coalesce("component", F.col("doc_id")).alias("component_id")
     found = alike.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("key_a", "key_b", "n", component)
