@@ -64,7 +64,7 @@ def within_edits(a: str, b: str, edits: int) -> Column:
                         - int((x.d & v.up & shiftright({1 << (top - 1)}, i - size(p.a) + {edits})) <> 0))
                 ))[0]),
             v -> v.cost <= {edits}))[0]"""
-    return F.expr(steps)
+    return F.expr(f"abs(char_length({a}) - char_length({b})) <= {edits} AND {steps.strip()}")
 
 
 def line_classes(docs: DataFrame, edits: int = 1, min_length: int = 30) -> DataFrame:

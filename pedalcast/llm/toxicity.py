@@ -80,7 +80,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     if top.empty:
         return ToxicityModel(weight, float(np.log(pos / neg)))
     p, q = top["p"].to_numpy(float) + 1, (top["n"] - top["p"]).to_numpy(float) + 1
-    ratio = np.log((p / p.sum()) / (q / q.sum()))
+    ratio = np.log((p / (pos + 2)) / (q / (neg + 2)))
     chosen = top["cell"].to_numpy()
 
     order = np.argsort(chosen)
