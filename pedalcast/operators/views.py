@@ -135,7 +135,8 @@ def forecast_at(requests: DataFrame, store: DataFrame, bucket_minutes: int = 60)
     marks = first_in_bucket.unionByName(
         wanted.select("station_id", "b", F.lit(None).cast(first_in_bucket.schema["first"].dataType).alias("first"))
     )
-    strictly_later = Window.partitionBy("station_id").orderBy("b").rangeBetween(1, Window.unboundedFollowing)
+    # From the latest bucket down, so that the frame only grows and each row costs the same.
+    strictly_later = Window.partitionBy("station_id").orderBy(F.desc("b")).rangeBetween(Window.unboundedPreceding, -1)
     next_bucket = (
         marks.withColumn("later", F.min("first").over(strictly_later))
         .where(F.col("first").isNull())

@@ -13,7 +13,6 @@ from pedalcast.functions.calendar import TimeLike
 from pedalcast.operators import views
 from pedalcast.plans import defaults as D
 from pedalcast.session import run_dir, use_utc
-from pedalcast.sources.store import export_json
 from pedalcast.sources.tables import read_table
 
 
@@ -46,7 +45,7 @@ def current_stations_json(spark: SparkSession, data_dir: str, out_dir: str | Non
     use_utc(spark)
     docs = views.stations_json(read_table(spark, data_dir, "station_snapshot"))
     path = out_dir or f"{run_dir(spark, 'stations_json')}/stations"
-    export_json(docs.select("doc"), path)
+    docs.select("doc").write.mode("errorifexists").text(path)
     return docs
 
 

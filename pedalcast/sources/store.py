@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 def write_partitioned(df: DataFrame, path: str, date_col: str) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing only the dates it contains.
 
-    Rows are clustered by date first so each task writes few files per date.
+    Rows are clustered by date first so each task writes few files per date; a date with many rows is
+    split over several tasks.
     """
     (
-        df.repartition(F.col(date_col))
-        .sortWithinPartitions(date_col)
+        df.hint("rebalance", F.col(date_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
@@ -87,12 +87,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """Write rows as JSON lines, NULL fields written as null rather than dropped."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-
-
-
 class DuplicateKeyError(ValueError):
     """Raised when an append finds keys that the stored table already holds."""
 

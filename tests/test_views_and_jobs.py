@@ -212,6 +212,21 @@ def test_station_documents(spark, small, scratch):
         assert d["name"] == (None if pd.isna(row["name"]) else row["name"])
         assert d["scraped_at"] == row["scraped_at"].strftime("%Y-%m-%dT%H:%M:%SZ")
         assert (d["latitude"] is None) == pd.isna(row["latitude"])
-    written = spark.read.text(f"{scratch}/json").count()
-    assert written == len(docs)
+    written = {x["station_id"]: x for x in (json.loads(r.value) for r in spark.read.text(f"{scratch}/json").collect())}
+    assert written == {r.station_id: json.loads(r.doc) for r in docs.itertuples()}
+
+
+def test_a_large_day_is_written_as_several_files(spark, scratch):
+    from pedalcast.sources.store import write_partitioned
+
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(100_000, numPartitions=8).selectExpr("id", "uuid() AS note", "date '2026-02-22' AS day")
+        write_partitioned(rows, f"{scratch}/days", "day")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    stored = spark.read.parquet(f"{scratch}/days")
+    assert stored.count() == 100_000
+    assert len(stored.inputFiles()) > 1
 
