@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     return ToxicityModel(weight, bias)
 
 
-def _logistic(rows: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, penalty: float = 0.03, steps: int = 300) -> tuple[np.ndarray, float]:
+def _logistic(rows: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, penalty: float = 0.2, steps: int = 300) -> tuple[np.ndarray, float]:
     """Ridge-penalised logistic regression on binary features scaled by ``ratio``, by accelerated gradient steps."""
     row = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     cell = np.concatenate(rows) if len(row) else np.zeros(0, np.int64)
