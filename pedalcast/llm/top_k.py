@@ -122,7 +122,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 4096) -
             ids = np.broadcast_to(query_ids[:, None], held.shape)
             yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in (ids, found.id, found.score)], ["query_id", "vec_id", "score"])
 
-    pairs = each.join(numbered, "q").repartition("q", "x")
+    tasks = groups * -(-vectors.count() // block) or 1  # one for each pair of blocks; comparing is the work
+    pairs = each.join(numbered, "q").repartition(tasks, "q", "x")
     best = pairs.select("q_rows", "x_rows").mapInArrow(search, "query_id long, vec_id long, score long")
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
