@@ -1,9 +1,9 @@
-"""Line deduplication: lines that differ by a few edits, found by a segment-partition join.
+"""Line deduplication: lines that differ by an edit, found by a segment-partition join.
 
-If two lines are within ``k`` edits, and one is cut into k + 1 segments, at least one segment occurs
-unchanged in the other, moved by at most k places.  So every line files its segments under their number
-and its length, and looks up the substrings that could match segments of lines of its own or a
-smaller length.  What meets is verified by a banded bit-parallel edit distance.
+If two lines are within one edit and one is cut into two segments, one segment occurs unchanged in the
+other, at its place or moved by one.  So every line files its segments under its length, and looks up the
+substrings that could match segments of lines of its own length or one less.  Where many lines share a
+segment, the other one is cut again.  What meets is verified by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -15,26 +15,48 @@ from pedalcast.llm.components import connected_components
 from pedalcast.session import materialize
 
 
-def _keys(edits: int) -> str:
-    """SQL for the keys of a line's substrings that may equal a segment of a line of ``m`` characters.
+CROWD = 16  # lines that may share a key before their differing part is cut again
 
-    ``m`` is the line's own length ``n`` or less by up to ``edits``.  A substring may start so far from
-    the segment's own place that the edits before it and after it add up to no more than ``edits``.
-    The keys of the line's own segments come first.
+
+def _halves(low: str, high: str, moved: str) -> str:
+    """SQL for the two ways to cut the part of a line that may differ: structs of low, high and key.
+
+    The part lies between the places ``low`` and ``high`` of a line of ``n - moved`` characters.  One edit is in one
+    half of it, so the key is a hash of all characters outside that half.  A line that is longer by one
+    (``moved`` = 1) has one character more inside.
+    """
+    middle = f"int(({low} + {high}) div 2)"
+    key = "xxhash64(n - {m}, {a}, {b}, substr(line, 1, {a}), substr(line, {b} + {m} + 1))"
+    cuts = [(low, middle), (middle, high)]
+    return ", ".join(f"struct({a} AS low, {b} AS high, {key.format(m=moved, a=a, b=b)} AS key)" for a, b in cuts)
+
+
+def _meetings(spots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of lines that share a key, with crowded keys refined until few lines share each.
+
+    ``spots`` holds id, moved, low, high and key.  Lines with a common half can be many without being within an
+    edit of each other; they are told apart by cutting the other half again.  Lines that differ in one given
+    character are no more than there are characters, so the cuts end there.
     """
-    parts = edits + 1
-    spots = [
-        (d, i, move)
-        for d in range(parts)
-        for i in range(parts)
-        for move in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)
-    ]
-    spots.sort(key=lambda x: (x[0], x[2] != 0, x[1]))
-    table = ", ".join(f"struct({d} AS d, {i} AS i, {move} AS move)" for d, i, move in spots)
-    # The first segments have m div parts characters, the last m % parts of them one more.
-    size = f"int((n - t.d + t.i) div {parts})"
-    start = " + ".join(f"if(t.i > {i}, int((n - t.d + {i}) div {parts}), 0)" for i in range(edits)) or "0"
-    return f"transform(array({table}), t -> xxhash64(n - t.d, t.i, substr(line, {start} + t.move + 1, {size})))"
+    pairs = None
+    while True:
+        done = f"members <= {CROWD} OR high - low <= 1"
+        filed = spots.where(f"moved = 0 AND ({done})").select("key", "id")
+        sought = spots.where(done).select("key", F.col("id").alias("other"), "moved")
+        met = filed.join(sought, "key").where("id < other OR (moved = 1 AND id <> other)")
+        met = materialize(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+        pairs = met if pairs is None else pairs.union(met)
+        crowded = spots.where(f"NOT ({done})")
+        if not crowded.take(1):
+            return pairs.distinct()
+        cut = crowded.drop("key", "members").join(texts, "id").withColumn("n", F.char_length("line"))
+        spots = _shared(cut.select("id", "moved", F.expr(f"inline(array({_halves('low', 'high', 'moved')}))")))
+
+
+def _shared(spots: DataFrame) -> DataFrame:
+    """The rows whose key another line has too, with the number of rows that have it."""
+    members = spots.groupBy("key").agg(F.count("*").alias("members"), F.min("moved").alias("least"))
+    return materialize(spots.join(members.where("members > 1 AND least = 0").drop("least"), "key"))
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
@@ -67,31 +89,31 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     return F.expr(f"abs(char_length({a}) - char_length({b})) <= {edits} AND {steps.strip()}")
 
 
-def line_classes(docs: DataFrame, edits: int = 1, min_length: int = 30) -> DataFrame:
+def line_classes(docs: DataFrame, min_length: int = 30) -> DataFrame:
     """Classes of equal and nearly equal lines: doc_id, line (from 0), class (its first line), length.
 
     One row for every line of ``text`` that holds more than white space.  Lines of ``min_length``
-    characters or more belong together if ``edits`` edits or fewer turn one into the other, directly or
+    characters or more belong together if one edit turns one into the other, directly or
     through other lines; shorter ones only if they are equal.  ``class`` is the smallest (doc_id, place)
     of its lines.  Lines are told apart by 64-bit hashes.  Null and empty texts have no lines; repeated rows share their lines' places;
     an empty table gives no rows; other columns are left out.
     """
     cut = "inline(transform(split(text, '\n'), (x, i) -> struct(i AS place, x AS line, char_length(x) AS n, xxhash64(x) AS id)))"
     lines = docs.select(F.col("doc_id").cast("long"), F.expr(cut)).where("trim(line) <> ''")
-    keys = F.when(F.col("n") >= min_length, F.expr(_keys(edits))).alias("keys")
-    marks = materialize(lines.select("doc_id", "place", "n", "id", keys))
+    halves = F.expr(f"transform(array({_halves('0', 'n', '0')}, {_halves('0', '(n - 1)', '1')}), x -> x.key)")
+    marks = materialize(lines.select("doc_id", "place", "n", "id", F.when(F.col("n") >= min_length, halves).alias("keys")))
 
     # Equal lines go through as one, the first of them.
-    firsts = materialize(marks.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("class"), F.first("keys").alias("keys")))
-    filed = firsts.select("id", F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    sought = firsts.select(F.col("id").alias("other"), F.explode("keys").alias("key"))
-    met = filed.join(sought, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    met = materialize(met.distinct())
+    firsts = marks.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("class"), F.first("keys").alias("keys"), F.first("n").alias("n"))
+    firsts = materialize(firsts)
+    spots = firsts.select("id", "n", F.posexplode("keys").alias("cut", "key")).withColumn("moved", F.expr("int(cut div 2)"))
+    low, high = "if(cut % 2 = 0, 0, int((n - moved) div 2))", "if(cut % 2 = 0, int((n - moved) div 2), n - moved)"
+    spots = _shared(spots.select("id", "moved", F.expr(low).alias("low"), F.expr(high).alias("high"), "key"))
 
-    wanted = met.select(F.col("a").alias("id")).union(met.select("b")).distinct()
+    wanted = spots.select("id").distinct()
     texts = materialize(lines.select("id", "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line")))
-    pairs = met.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    groups = connected_components(pairs.where(within_edits("left", "right", edits)).select("a", "b"))
+    pairs = _meetings(spots, texts).join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    groups = connected_components(pairs.where(within_edits("left", "right", 1)).select("a", "b"))
 
     firsts = firsts.select("id", "class").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = firsts.groupBy("component").agg(F.min("class").alias("class"))
@@ -103,13 +125,13 @@ def _is_first() -> Column:
     return F.col("class.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("class.place") == F.col("line"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1, max_share: float = 0.5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose class has an earlier line in the corpus; same columns.
 
     A document that consists of such lines for more than ``max_share`` of its characters is a copy
     as a whole; it stays as it is, for document deduplication to judge.  ``n_chars`` follows the text.
     """
-    classes = line_classes(docs, edits)
+    classes = line_classes(docs)
     repeated = ~_is_first()
     per_doc = classes.groupBy("doc_id").agg(
         F.collect_set(F.when(repeated, F.col("line"))).alias("repeated_lines"),

@@ -105,15 +105,47 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.where(both * 100 >= either * percent).select("a", "b")
 
 
+def _differing_alike(member: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different components that may be linked, found by how they differ from a leader.
+
+    ``member`` holds documents ``a`` with their leader ``b``, both sets, the size ``n`` and the component.
+    Of d(a) and d(c) shingles in which two documents differ from the leader, they must share at least
+    (d(a) + d(c) - t * (n(a) + n(c))) / 2 to be linked, with t = (100 - percent) / (100 + percent).  The
+    leader is linked with at most one of the two, so d exceeds t * (n + n(leader)) for the other.  That bounds the
+    shared number from one side alone, and of two sets in one order that share so many, the first elements up
+    to that number from the end have one in common.  Shingles that the leader lacks come first: few share them.
+    """
+    less, more = 100 - percent, 100 + percent
+    apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    member = member.select("b", "a", "n", "component", F.size("set_b").alias("size_b"), apart.alias("apart")).withColumn("d", F.size("apart"))
+    head = "d + 1 - greatest(1, int(ceil(({}) / {})))"
+    member = member.select(
+        "b", "a", "n", "component", "apart",
+        F.expr(f"d * {more} > {less} * (n + size_b)").alias("far"),
+        F.expr(head.format(f"d * {more} + {less} * (size_b - n)", 2 * more)).alias("head"),
+        F.expr(head.format(f"d * {more} - {less} * (n + size_b)", 2 * more)).alias("long_head"),
+    )
+    member = member.withColumn("apart", F.expr("slice(apart, 1, if(far, greatest(head, long_head), head))"))
+    member = materialize(member.drop("long_head"))
+    member = member.select("b", "a", "n", "component", "far", "head", F.posexplode("apart").alias("place", "shingle"))
+    member = member.withColumn("early", F.col("place") < F.col("head")).drop("head", "place")
+    other = member.toDF("b", "a2", "n2", "component2", "far2", "shingle", "early2")
+    met = member.join(other, ["b", "shingle"]).where(
+        f"a < a2 AND component <> component2 AND 100 * least(n, n2) >= {percent} * greatest(n, n2)"
+        " AND (early OR NOT far2) AND (early2 OR NOT far)"
+    )
+    return met.select("a", F.col("a2").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id that
     links reach) and kept (the document is that one).  Documents with equal sets go through as one.
     Those that share a band are compared with the most central of them; where that leaves a band in
-    several groups, its members are compared by their differences from it.  Nothing is capped.  A null or empty text has no shingles and
-    is linked with nothing; rows that share a doc_id count as one document; an empty table gives no
-    rows; other columns are left out.
+    several groups, members that differ from it in the same shingles are compared too.  Nothing is
+    capped.  A null or empty text has no shingles and is linked with nothing; rows that share a doc_id
+    count as one document; an empty table gives no rows; other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     marks = materialize(_signatures(docs, words, bands_for(percent / 100)))
@@ -134,21 +166,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = materialize(_checked(first, sets, percent))
     groups = connected_components(near)
 
-    # Bands whose members are still in several groups.  Let x and y be members that the leader does not
-    # join.  Unless x and y differ from the leader in some of the same shingles, they are further from each
-    # other than from the leader, so only members with a difference in common can be linked, and how many
-    # they share gives their similarity.
+    # Bands whose members are still in several groups.
     member = rows.join(groups.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     member = member.where("a <> b").join(split.select("band"), "band").select("a", "b", "n", "component").distinct()
     member = member.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
-    member = materialize(member.select("b", "a", "n", "component", apart.alias("apart")))
-    member = member.select("b", "a", "n", "component", F.size("apart").alias("d"), F.explode("apart").alias("shingle"))
-    other = member.toDF("b", "a2", "n2", "component2", "d2", "shingle")
-    other = member.join(other, ["b", "shingle"]).where(f"a < a2 AND component <> component2 AND 100 * least(n, n2) >= {percent} * greatest(n, n2)")
-    other = other.groupBy("b", "a", "a2").agg(F.expr("first(d + d2) - 2 * count(*)").alias("apart"), F.first(F.col("n") + F.col("n2")).alias("n"))
-    more = materialize(other.where(f"100 * (n - apart) >= {percent} * (n + apart)").select("a", F.col("a2").alias("b")))
+    more = materialize(_checked(_differing_alike(member, percent), sets, percent))
     if more.take(1):
         groups = connected_components(near.union(more))
 

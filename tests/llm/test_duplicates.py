@@ -51,13 +51,41 @@ def test_line_classes_and_kept_lines(spark, no_docs):
     long = "the harbour lamp was lit before the winter storm came"
     rows = [(1, f"{long}\nown line one"), (2, f"{prose(3)}\n{long}.\nown line one"), (3, f"{long}\n\n{long}!"), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
-    got = {(r.doc_id, r.line): tuple(r["class"]) for r in line_classes(docs, edits=1).collect()}
+    got = {(r.doc_id, r.line): tuple(r["class"]) for r in line_classes(docs).collect()}
     assert got == {(1, 0): (1, 0), (1, 1): (1, 1), (2, 0): (2, 0), (2, 1): (1, 0), (2, 2): (1, 1), (3, 0): (1, 0), (3, 2): (1, 0)}
     kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(docs).collect()}
     assert kept == {1: (rows[0][1], len(rows[0][1])), 2: (prose(3), len(prose(3))), 3: (rows[2][1], len(rows[2][1])), 4: (None, None), 5: ("", 0)}
     assert line_classes(no_docs).count() == 0
 
 
+def test_many_lines_with_a_common_half(spark):
+    """Made-up lines: one changed, lost or added letter, or a changed word, at every place of the same line."""
+    base = "a grey heron stood by the old mill and watched the water"
+    lines = {base} | {base[:k] + base[k + 1 :] for k in range(0, 56, 9)} | {base[:k] + "#" + base[k:] for k in range(0, 56, 11)}
+    lines |= {f"{base[:k]}{x}{base[k + 4 :]}" for k in range(0, 52, 4) for x in ("QRST", "QRSU", "VWXYZ", "VWXY", "JKLM", "MLKJ")}
+    lines = sorted(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    near = spark.createDataFrame([(a, b, x, y) for a, x in enumerate(lines) for b, y in enumerate(lines) if a < b], "a int, b int, x string, y string")
+    linked = {(r.a, r.b) for r in near.where(F.levenshtein("x", "y") <= 1).collect()}
+    want = _components(range(len(lines)), lambda a, b: (min(a, b), max(a, b)) in linked)
+    assert {r.doc_id: r["class"].doc_id for r in line_classes(docs).collect()} == want
+
+
+def test_many_versions_of_one_text(spark):
+    """Made-up versions of one text with some words changed: most are near only a few of the others."""
+    words = prose(70, 60).split()
+    texts = []
+    for k in range(70):
+        spots = {(k * 7) % 60, (k // 2 * 13) % 60, (k // 3 * 29) % 60}
+        texts.append(" ".join(f"v{k % 4}" if i in spots else w for i, w in enumerate(words)))
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(58)} for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for percent in (75, 80):
+        want = _components(range(70), lambda a, b: 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+        assert 1 < len(set(want.values())) < 70
+        assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=3, percent=percent).collect()} == want
+
+
 def test_leaks_with_other_numbers_and_names(spark, no_docs):
     item = "if Anna walks 12 km in the morning and Anna walks 3 km at night how far does she walk in a day"
     changed = item.replace("Anna", "Boris").replace("12", "40").replace(" km", " miles")
