@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.session import materialize
+from pedalcast.llm.steps import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     now = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root")
-    now = materialize(now.distinct())
+    now = settle(now.distinct())
     while True:
         both = now.union(now.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least")).selectExpr("node", "least(node, least) AS least")
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = hung.groupBy("node").agg(F.min("root").alias("least"))
         joined = hung.join(least, "node")
         after = joined.select("node", F.col("least").alias("root")).union(joined.where("root > least").select("root", "least"))
-        after = materialize(after.distinct())
+        after = settle(after.distinct())
         mark = [F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))]
         if after.agg(*mark).first() == now.agg(*mark).first():
             return after.toDF("id", "component")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components
-from pedalcast.session import materialize
+from pedalcast.llm.steps import settle
 
 
 CROWD = 16  # lines that may share a key before their differing part is cut again
@@ -44,7 +44,7 @@ def _meetings(spots: DataFrame, texts: DataFrame) -> DataFrame:
         filed = spots.where(f"moved = 0 AND ({done})").select("key", "id")
         sought = spots.where(done).select("key", F.col("id").alias("other"), "moved")
         met = filed.join(sought, "key").where("id < other OR (moved = 1 AND id <> other)")
-        met = materialize(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+        met = settle(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
         pairs = met if pairs is None else pairs.union(met)
         crowded = spots.where(f"NOT ({done})")
         if not crowded.take(1):
@@ -56,7 +56,7 @@ def _meetings(spots: DataFrame, texts: DataFrame) -> DataFrame:
 def _shared(spots: DataFrame) -> DataFrame:
     """The rows whose key another line has too, with the number of rows that have it."""
     members = spots.groupBy("key").agg(F.count("*").alias("members"), F.min("moved").alias("least"))
-    return materialize(spots.join(members.where("members > 1 AND least = 0").drop("least"), "key"))
+    return settle(spots.join(members.where("members > 1 AND least = 0").drop("least"), "key"))
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
@@ -101,17 +101,19 @@ def line_classes(docs: DataFrame, min_length: int = 30) -> DataFrame:
     cut = "inline(transform(split(text, '\n'), (x, i) -> struct(i AS place, x AS line, char_length(x) AS n, xxhash64(x) AS id)))"
     lines = docs.select(F.col("doc_id").cast("long"), F.expr(cut)).where("trim(line) <> ''")
     halves = F.expr(f"transform(array({_halves('0', 'n', '0')}, {_halves('0', '(n - 1)', '1')}), x -> x.key)")
-    marks = materialize(lines.select("doc_id", "place", "n", "id", F.when(F.col("n") >= min_length, halves).alias("keys")))
+    marks = settle(lines.select("doc_id", "place", "n", "id", F.when(F.col("n") >= min_length, halves).alias("keys")))
 
     # Equal lines go through as one, the first of them.
     firsts = marks.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("class"), F.first("keys").alias("keys"), F.first("n").alias("n"))
-    firsts = materialize(firsts)
+    firsts = settle(firsts)
     spots = firsts.select("id", "n", F.posexplode("keys").alias("cut", "key")).withColumn("moved", F.expr("int(cut div 2)"))
     low, high = "if(cut % 2 = 0, 0, int((n - moved) div 2))", "if(cut % 2 = 0, int((n - moved) div 2), n - moved)"
     spots = _shared(spots.select("id", "moved", F.expr(low).alias("low"), F.expr(high).alias("high"), "key"))
 
-    wanted = spots.select("id").distinct()
-    texts = materialize(lines.select("id", "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line")))
+    # Each text is read at its first place, so a very common line does not gather in one task.
+    wanted = firsts.join(spots.select("id").distinct(), "id").select(F.col("id").alias("known"), F.col("class.doc_id").alias("doc"), F.col("class.place").alias("at"))
+    first = (F.col("id") == F.col("known")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("place") == F.col("at"))
+    texts = settle(lines.join(wanted, first).groupBy("id").agg(F.first("line").alias("line")))
     pairs = _meetings(spots, texts).join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     groups = connected_components(pairs.where(within_edits("left", "right", 1)).select("a", "b"))
 

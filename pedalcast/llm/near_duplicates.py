@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import mix, slices, word_hashes
 from pedalcast.llm.components import connected_components
-from pedalcast.session import materialize
+from pedalcast.llm.steps import settle
 
 ROWS = 4  # sketch cells in a band
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -126,7 +126,7 @@ def _differing_alike(member: DataFrame, percent: int) -> DataFrame:
         F.expr(head.format(f"d * {more} - {less} * (n + size_b)", 2 * more)).alias("long_head"),
     )
     member = member.withColumn("apart", F.expr("slice(apart, 1, if(far, greatest(head, long_head), head))"))
-    member = materialize(member.drop("long_head"))
+    member = settle(member.drop("long_head"))
     member = member.select("b", "a", "n", "component", "far", "head", F.posexplode("apart").alias("place", "shingle"))
     member = member.withColumn("early", F.col("place") < F.col("head")).drop("head", "place")
     other = member.toDF("b", "a2", "n2", "component2", "far2", "shingle", "early2")
@@ -148,22 +148,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     count as one document; an empty table gives no rows; other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marks = materialize(_signatures(docs, words, bands_for(percent / 100)))
+    marks = settle(_signatures(docs, words, bands_for(percent / 100)))
     alike = marks.where("n > 0").groupBy("key_a", "key_b", "n").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    alike = materialize(alike.select("key_a", "key_b", "n", "first.*"))
+    alike = settle(alike.select("key_a", "key_b", "n", "first.*"))
     rows = alike.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"), "n")
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    rows = materialize(rows.join(shared, "band"))
+    rows = settle(rows.join(shared, "band"))
     # The centre of a group of copies shares most bands with most of them.
     common = rows.groupBy("a").agg(F.sum("members").alias("common"))
     rows = rows.join(common, "a")
     leader = rows.groupBy("band").agg(F.max(F.struct("common", (-F.col("a")).alias("first"))).alias("x"))
-    rows = materialize(rows.select("band", "a", "n").join(leader.select("band", (-F.col("x.first")).alias("b")), "band"))
+    rows = settle(rows.select("band", "a", "n").join(leader.select("band", (-F.col("x.first")).alias("b")), "band"))
 
     first = rows.where("a <> b").select("a", "b").distinct()
     wanted = rows.select(F.col("a").alias("doc_id")).distinct()
-    sets = materialize(_sets(docs.join(wanted, "doc_id"), words))
-    near = materialize(_checked(first, sets, percent))
+    sets = settle(_sets(docs.join(wanted, "doc_id"), words))
+    near = settle(_checked(first, sets, percent))
     groups = connected_components(near)
 
     # Bands whose members are still in several groups.
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     member = member.where("a <> b").join(split.select("band"), "band").select("a", "b", "n", "component").distinct()
     member = member.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    more = materialize(_checked(_differing_alike(member, percent), sets, percent))
+    more = settle(_checked(_differing_alike(member, percent), sets, percent))
     if more.take(1):
         groups = connected_components(near.union(more))
 

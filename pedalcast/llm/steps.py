@@ -1,0 +1,23 @@
+"""Steps of jobs that join and group many times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pedalcast.session import materialize
+
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and free the shuffle files behind it, which nothing reads again.
+
+    Otherwise Spark keeps them until the driver collects garbage, and a job of many steps fills the disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE, "false")
+    conf.set(_FREE, "true")
+    try:
+        return materialize(df)
+    finally:
+        conf.set(_FREE, before)
