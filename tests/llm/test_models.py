@@ -25,6 +25,23 @@ def test_filter_reads_back_quantised_counts():
     assert (held.levels(keys + np.uint64(1)) == 0).mean() > 0.95
 
 
+def test_segment_grows_with_its_ngrams():
+    keys, counts = np.arange(1, 5000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(1, 5000)
+    held = LogFrequencyFilter(segment_bits(keys, counts, 1 << 12), 1)
+    assert (held.levels(keys) >= [int(math.log2(c)) + 1 for c in counts]).all()
+    assert (held.levels(keys + np.uint64(1)) == 0).mean() > 0.95
+
+
+def test_scores_do_not_depend_on_where_the_filter_is(odd_docs):
+    training = odd_docs.where("doc_id % 3 <> 0")
+    sent, kept = (
+        sorted(tuple(r) for r in score_texts(odd_docs, training, frequent_words=20, megabytes=m).collect()) for m in (128, 0)
+    )
+    assert len(sent) == len(kept) == odd_docs.count()
+    for a, b in zip(sent, kept):
+        assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-9)
+
+
 def test_base_scores_equal_plain_counts(odd_docs, no_docs):
     tokens = {r.doc_id: (r.text or "").lower().split() + [None] for r in odd_docs.collect()}
     counts = Counter(x for k, words in tokens.items() if k % 3 for x in words)
