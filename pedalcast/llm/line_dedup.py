@@ -127,22 +127,45 @@ def _is_first() -> Column:
     return F.col("class.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("class.place") == F.col("line"))
 
 
-def drop_repeated_lines(docs: DataFrame, max_share: float = 0.5) -> DataFrame:
+def _runs(text: str, words: int) -> str:
+    """SQL for the distinct runs of ``words`` words of a text, hashed; a shorter text is one run."""
+    cut = f"filter(split(translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[ \\\\x09-\\\\x0D]+'), x -> x <> '')"
+    runs = f"transform(sequence(1, greatest(1, size(w) - {words - 1})), i -> xxhash64(slice(w, i, {words})))"
+    return f"transform(array({cut}), w -> if(size(w) > 0, array_distinct({runs}), array()))[0]"
+
+
+def _near_copies(docs: DataFrame, cuts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The doc_id of each document that is a near copy of its ``source``, with that one's repeated lines and without."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    copies = docs.join(cuts.where("source IS NOT NULL").select("doc_id", "source"), "doc_id")
+    copies = copies.select("doc_id", "source", F.expr(_runs("text", words)).alias("own"))
+    sources = docs.join(cuts.select(F.col("source").alias("doc_id")).distinct(), "doc_id").join(cuts.drop("source"), "doc_id", "left")
+    rest = F.expr(f"if(repeated_lines IS NULL, null, {_runs(_KEPT, words)})")
+    sources = sources.select(F.col("doc_id").alias("source"), F.expr(_runs("text", words)).alias("whole"), rest.alias("rest"))
+    near = "size(array_intersect(own, {0})) > 0 AND 100 * size(array_intersect(own, {0})) >= {1} * size(array_union(own, {0}))"
+    both = f"{near.format('whole', percent)} AND (rest IS NULL OR ({near.format('rest', percent)}))"
+    return copies.join(sources, "source").where(both).select("doc_id").distinct()
+
+
+_KEPT = "array_join(filter(split(text, '\n'), (x, i) -> NOT array_contains(repeated_lines, i)), '\n')"
+
+
+def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the lines whose class has an earlier line in the corpus; same columns.
 
-    A document that consists of such lines for more than ``max_share`` of its characters is a copy
-    as a whole; it stays as it is, for document deduplication to judge.  ``n_chars`` follows the text.
+    Only a near copy of one earlier document stays as it is, for document deduplication to drop as a whole.
+    It is compared with the document that most of its repeated text comes from: their sets of runs of
+    ``words`` words have a Jaccard similarity of ``percent`` or more, also when that document loses repeated
+    lines of its own.  A document of repeated lines alone keeps an empty text.  ``n_chars`` follows the text.
     """
-    classes = line_classes(docs)
-    repeated = ~_is_first()
-    per_doc = classes.groupBy("doc_id").agg(
-        F.collect_set(F.when(repeated, F.col("line"))).alias("repeated_lines"),
-        (F.sum(F.when(repeated, F.col("length")).otherwise(0)) / F.sum("length")).alias("repeated_share"),
-    )
-    cuts = per_doc.where((F.size("repeated_lines") > 0) & (F.col("repeated_share") <= max_share)).select("doc_id", "repeated_lines")
+    repeated = line_classes(docs).where(~_is_first()).groupBy("doc_id", F.col("class.doc_id").alias("source"))
+    repeated = repeated.agg(F.collect_set("line").alias("lines"), F.sum("length").alias("length"))
+    source = F.max(F.when(F.col("source") != F.col("doc_id"), F.struct("length", (-F.col("source")).alias("first"))))
+    cuts = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("repeated_lines"), (-source["first"]).alias("source"))
+    cuts = settle(cuts)
+    cuts = cuts.join(_near_copies(docs, cuts, words, percent), "doc_id", "left_anti").select("doc_id", "repeated_lines")
     joined = docs.join(cuts, "doc_id", "left")
-    kept = F.expr("array_join(filter(split(text, '\n'), (x, i) -> NOT array_contains(repeated_lines, i)), '\n')")
-    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(kept)
+    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(F.expr(_KEPT))
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("repeated_lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))

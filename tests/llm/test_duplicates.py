@@ -54,10 +54,20 @@ def test_line_classes_and_kept_lines(spark, no_docs):
     got = {(r.doc_id, r.line): tuple(r["class"]) for r in line_classes(docs).collect()}
     assert got == {(1, 0): (1, 0), (1, 1): (1, 1), (2, 0): (2, 0), (2, 1): (1, 0), (2, 2): (1, 1), (3, 0): (1, 0), (3, 2): (1, 0)}
     kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(docs).collect()}
-    assert kept == {1: (rows[0][1], len(rows[0][1])), 2: (prose(3), len(prose(3))), 3: (rows[2][1], len(rows[2][1])), 4: (None, None), 5: ("", 0)}
+    assert kept == {1: (rows[0][1], len(rows[0][1])), 2: (prose(3), len(prose(3))), 3: ("", 0), 4: (None, None), 5: ("", 0)}
     assert line_classes(no_docs).count() == 0
 
 
+def test_only_near_copies_keep_repeated_lines(spark):
+    shared, last = f"{prose(5, 40)}\n{prose(6, 40)}", prose(7, 30)
+    texts = [f"{shared}\n{last}", f"{shared}\n{prose(8, 30)}", f"{shared}\n{last} Again", f"{prose(9, 30)}\n{shared}\n{last}", f"{prose(10, 9)}\n{shared}\n{last}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert kept == {0: texts[0], 1: prose(8, 30), 2: texts[2], 3: prose(9, 30), 4: texts[4]}
+    left = near_duplicates(docs.sparkSession.createDataFrame(list(kept.items()), docs.schema)).where("kept").collect()
+    assert {r.doc_id for r in left} == {0, 1, 3}
+
+
 def test_many_lines_with_a_common_half(spark):
     """Made-up lines: one changed, lost or added letter, or a changed word, at every place of the same line."""
     base = "a grey heron stood by the old mill and watched the water"
