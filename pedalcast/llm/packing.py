@@ -80,6 +80,7 @@ def pack(
             yield packed()
 
     dealt = docs.select(F.col("doc_id").cast("long"), "text").repartition(F.xxhash64("doc_id", F.lit("packing")))
+    dealt = dealt.sortWithinPartitions("doc_id", "text")  # a repeated task must give the same sequences
     return dealt.mapInArrow(run, PIECES)
 
 

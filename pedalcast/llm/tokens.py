@@ -20,6 +20,21 @@ _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
 )
 
+_ABOVE = re.compile(f"[{chr(0x10000)}-{chr(0x10FFFF)}]")
+
+
+def _unassigned(first: int, last: int) -> re.Pattern:
+    """The code points in this range that have no meaning yet; other programs may know newer letters."""
+    ranges, start = [], None
+    for k in range(first, last + 2):
+        free = k <= last and unicodedata.category(chr(k)) == "Cn"
+        if free and start is None:
+            start = k
+        elif not free and start is not None:
+            ranges.append(f"{re.escape(chr(start))}-{re.escape(chr(k - 1))}")
+            start = None
+    return re.compile(f"[{''.join(ranges)}]")
+
 
 def tokenizer_file(name: str) -> str:
     """The path of ``name`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -31,7 +46,7 @@ class Encoder:
 
     A tokenizer's model sees one word at a time, as its split pattern cuts them, so a text's ids are
     those of its words in a row, and each new word goes through the tokenizer's model once.  Texts
-    with unusual white space or special tokens are encoded whole.  ``max_words`` bounds the memory,
+    with unusual white space, special tokens or unassigned code points are encoded whole.  ``max_words`` bounds the memory,
     not the result.
     """
 
@@ -50,6 +65,8 @@ class Encoder:
         known = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
         self.lower_case = known == ["NFC", "Replace", "Lowercase"]
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # Two patterns: one set is looked up at once only below U+10000.
+        self.unassigned, self.unassigned_above = _unassigned(0, 0xFFFF), _unassigned(0x10000, 0x10FFFF)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
 
@@ -61,6 +78,13 @@ class Encoder:
         tokens = self.tokenizer.model.tokenize(self.as_bytes(word)[0][0])
         return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
+    def _is_plain(self, text: str) -> bool:
+        if text.isascii():
+            return not _OTHER_SPACE.search(text)
+        if _OTHER_SPACE.search(text) or self.unassigned.search(text):
+            return False
+        return not (_ABOVE.search(text) and self.unassigned_above.search(text))
+
     def _normal(self, text: str) -> str:
         if self.lower_case and not _CASED_BY_PLACE.search(text):
             return unicodedata.normalize("NFC", text).lower()
@@ -73,7 +97,7 @@ class Encoder:
         words, found = self.words, []
         for text in texts:
             text = text or ""
-            if _OTHER_SPACE.search(text) or any(x in text for x in self.special):
+            if not self._is_plain(text) or any(x in text for x in self.special):
                 found.append(self._whole(text))
                 continue
             cut = self.split(self._normal(text))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+import unicodedata
 
 import numpy as np
 import pytest
@@ -64,3 +65,22 @@ def test_first_fit_decreasing_equals_a_plain_search():
             want[k] = (b, 100 - room[b])
             room[b] -= lengths[k]
         assert first_fit_decreasing(lengths, 100) == [want[k] for k in range(n)]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_encoder_knows_every_code_point(name):
+    encoder, wrong = Encoder(tokenizer_file(name)), []
+    unassigned = [k for k in (0x558, 0x1C89, 0xA7CB, 0x105C0, 0x1E5D0) if unicodedata.category(chr(k)) == "Cn"]
+    for k in [*(k for k in range(0x110000) if unicodedata.category(chr(k)) not in ("Cs", "Co", "Cn")), *unassigned]:
+        text = f"b{chr(k)} 1"
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        if encoder.encode([text]) != [struct.pack(f"<{len(ids)}I", *ids)]:
+            wrong.append(hex(k))
+    assert not wrong
+
+
+def test_sequences_do_not_depend_on_the_order_of_rows(odd_docs):
+    docs = odd_docs.union(odd_docs.where("doc_id < 5"))
+    orders = [docs.repartition(1), docs.orderBy("text", ascending=False).coalesce(1)]
+    first, second = (sorted(tuple(r) for r in pack(x, tokenizer_file(FILES[0]), end_id=2, sequence_length=128).collect()) for x in orders)
+    assert first == second
