@@ -10,7 +10,9 @@ logistic classifier, trained on the labels that follow, decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ _ANNOUNCES = {
 }
 _OTHER_NUMBER = {"version", "isbn", "order", "invoice", "release", "section", "page", "id", "no"}
 VOTERS = 4
+_SEPARATORS = "( -."
 
 
 def _luhn(digits: str) -> bool:
@@ -48,6 +51,11 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    value = digits.lstrip("0") or "0"  # a number of any length can stand between two points
+    return len(value) < 4 and int(value) <= 255
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -62,7 +70,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
             done = host.end()
             spans.append((start, 0, done))
         at = text.find("@", max(at + 1, done))
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     spans += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     spans += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(spans)
@@ -85,14 +93,22 @@ def _votes(text: str, kind: str, start: int, end: int) -> list[int]:
     return [1 if form else -1, check, named, -1 if re.search(r"[\w/=_-]", around) else 1]
 
 
+def _shape(found: str) -> int:
+    """What a span looks like: its digits (15 at most, by number) and the first of ``_SEPARATORS`` in it."""
+    separator = next((k for k, x in enumerate(_SEPARATORS) if x in found), len(_SEPARATORS))
+    return min(15, len(_digits(found))) * (len(_SEPARATORS) + 1) + separator
+
+
 def proposed_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """(start, kind, end, votes) of spans that only the wider patterns find; votes in base three."""
+    """(start, kind, end, pattern) of spans that only the wider patterns find: votes in base three, then the shape."""
     found = []
+    starts, reach = [a for a, _, _ in plain], [0, *accumulate((b for _, _, b in plain), max)]
     for k, kind in enumerate(KINDS):
         for m in _PROPOSED[kind].finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in plain):
+            if reach[bisect_left(starts, m.end())] <= m.start():  # no plain span that starts before its end reaches it
                 votes = _votes(text, kind, m.start(), m.end())
-                found.append((m.start(), k, m.end(), sum((v + 1) * 3**i for i, v in enumerate(votes))))
+                pattern = sum((v + 1) * 3**i for i, v in enumerate(votes))
+                found.append((m.start(), k, m.end(), pattern + 3**VOTERS * _shape(m[0])))
     return sorted(found)
 
 
@@ -120,8 +136,11 @@ def _classifier(features: np.ndarray, target: np.ndarray, weight: np.ndarray, st
     return w
 
 
-def _features(kind: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.eye(len(KINDS))[kind], _unpacked(votes)], axis=1)
+def _features(kind: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """Kind, votes, and the span's own digits and separator, apart for each kind."""
+    kinds, (digits, separator) = np.eye(len(KINDS))[kind], np.divmod(pattern // 3**VOTERS, len(_SEPARATORS) + 1)
+    shape = np.concatenate([np.eye(len(_SEPARATORS) + 1)[separator], digits[:, None] / 15], axis=1)
+    return np.concatenate([kinds, _unpacked(pattern), (kinds[:, :, None] * shape[:, None, :]).reshape(len(kind), -1)], axis=1)
 
 
 def find_personal_data(docs: DataFrame, certainty: float = 0.8) -> DataFrame:
@@ -129,7 +148,7 @@ def find_personal_data(docs: DataFrame, certainty: float = 0.8) -> DataFrame:
 
     Offsets count code points of the whole text and ends are exclusive; ``kind`` is a place in
     ``KINDS``.  Added spans never touch a plain one and have a probability of ``certainty`` or more.
-    The classifier learns from the votes on all proposed spans, summed by pattern.  A null or empty text
+    The classifier learns from the votes on all proposed spans and their shapes, summed by pattern.  A null or empty text
     has no spans; repeated rows are read each; other columns are left out.
     """
     span = "array<struct<start: int, kind: int, end: int, votes: int>>"
@@ -149,15 +168,15 @@ def find_personal_data(docs: DataFrame, certainty: float = 0.8) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = materialize(docs.mapInArrow(scan, f"doc_id long, plain {span}, proposed {span}"))
-    seen = rows.select(F.explode("proposed").alias("x")).groupBy("x.kind", "x.votes").count().toPandas()  # at most 4 x 81 rows
-    chosen = F.array().cast("array<int>")
+    seen = rows.select(F.explode("proposed").alias("x")).groupBy("x.kind", "x.votes").count().toPandas()  # at most 4 x 81 x 80 rows
+    chosen: list[int] = []
     if len(seen):
         kind, votes, weight = (seen[c].to_numpy() for c in ("kind", "votes", "count"))
         _, label = labeler_reliability(_unpacked(votes), weight.astype(float))
         features = _features(kind, votes)
         sure = 1 / (1 + np.exp(-features @ _classifier(features, label, weight.astype(float)))) >= certainty
-        chosen = F.array(*[F.lit(int(k * 3**VOTERS + v)) for k, v in zip(kind[sure], votes[sure])]).cast("array<int>")
-    added = F.filter("proposed", lambda x: F.array_contains(chosen, x["kind"] * 3**VOTERS + x["votes"]))
+        chosen = [int(v) * len(KINDS) + int(k) for k, v in zip(kind[sure], votes[sure])]
+    added = F.filter("proposed", lambda x: (x["votes"] * len(KINDS) + x["kind"]).isin(chosen))
     return rows.select("doc_id", "plain", added.alias("added"))
 
 
@@ -167,8 +186,12 @@ def _listed(spans) -> F.Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
+def _count(kind: int) -> F.Column:
+    return F.size(F.filter("plain", lambda x: x["kind"] == kind))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all ``documents``: plain spans counted by kind, their digest, and the list of all spans."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    counts = [F.size(F.filter("plain", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    counts = [_count(k).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"), _listed(F.concat("plain", "added")).alias("spans"))
