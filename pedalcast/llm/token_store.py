@@ -139,7 +139,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "n_tokens", "ids"])
 
     docs = blocks.mapInArrow(run, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
