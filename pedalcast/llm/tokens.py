@@ -20,6 +20,9 @@ _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
 )
 
+# Byte-level vocabularies write each byte as one letter: itself if it prints, else the next one from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(_UNPRINTED)}
 _ABOVE = re.compile(f"[{chr(0x10000)}-{chr(0x10FFFF)}]")
 
 
@@ -53,8 +56,6 @@ class Encoder:
     def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         spec = json.loads(self.tokenizer.to_str())
@@ -64,7 +65,6 @@ class Encoder:
         self.normalizer = self.tokenizer.normalizer
         known = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
         self.lower_case = known == ["NFC", "Replace", "Lowercase"]
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         # Two patterns: one set is looked up at once only below U+10000.
         self.unassigned, self.unassigned_above = _unassigned(0, 0xFFFF), _unassigned(0x10000, 0x10FFFF)
         self.max_words = max_words
@@ -75,7 +75,7 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(self.as_bytes(word)[0][0])
+        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))
         return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
     def _is_plain(self, text: str) -> bool:
@@ -101,13 +101,11 @@ class Encoder:
                 found.append(self._whole(text))
                 continue
             cut = self.split(self._normal(text))
-            ids = list(map(words.get, cut))
-            if None in ids:
-                for k, x in enumerate(ids):
-                    if x is None:
-                        word = cut[k]
-                        ids[k] = words[word] = words.get(word) or self._word(word)
-            found.append(b"".join(ids))
+            try:
+                found.append(b"".join(map(words.get, cut)))
+            except TypeError:  # a word not seen before
+                words.update((x, self._word(x)) for x in set(cut).difference(words))
+                found.append(b"".join(map(words.get, cut)))
         return found
 
 
