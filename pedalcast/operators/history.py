@@ -14,7 +14,7 @@ column, which spreads the hub's rows as evenly as any other station's.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import (
@@ -220,6 +220,42 @@ def snapshot_changes(readings: DataFrame, t1: TimeLike, t2: TimeLike, window_min
     )
 
 
+def empty_full_spells(readings: DataFrame, block_hours: int = 24) -> DataFrame:
+    """Every longest run of successive readings of a station without bikes ('empty') or without free stands ('full').
+
+    Closed stations and readings without capacity count as absent; of readings at the same time the one with
+    most bikes, then stands, counts.  Runs are formed within blocks of time.  Only the first and the last run of
+    a block can go on in its neighbours, so just those are joined over a station's blocks.
+    """
+    counted = readings.where("upper(status) = 'OPEN' AND capacity <> 0")
+    level = F.max(F.struct("available_bikes", "available_stands")).alias("x")
+    state = F.when(F.col("x.available_bikes") == 0, "empty").when(F.col("x.available_stands") == 0, "full").otherwise("")
+    block = F.floor(F.unix_seconds("scraped_at") / F.lit(3600 * block_hours))
+    rows = counted.groupBy("station_id", "scraped_at").agg(level).select("station_id", "scraped_at", state.alias("state"), block.alias("block"))
+
+    in_block = Window.partitionBy("station_id", "block")
+    changed = F.coalesce(F.col("state") != F.lag("state").over(in_block.orderBy("scraped_at")), F.lit(True))
+    rows = rows.withColumn("run", F.sum(changed.cast("int")).over(in_block.orderBy("scraped_at")))
+    runs = rows.groupBy("station_id", "block", "run", "state").agg(F.min("scraped_at").alias("started_at"), F.count("*").alias("readings"))
+    runs = runs.withColumn("ended_at", F.lead("started_at").over(in_block.orderBy("run")))
+
+    at_edge = (F.col("run") == 1) | F.col("ended_at").isNull()
+    over_blocks = Window.partitionBy("station_id").orderBy("started_at")
+    goes_on = F.coalesce((F.col("run") == 1) & (F.lag("state").over(over_blocks) == F.col("state")), F.lit(False))
+    edges = runs.where(at_edge).select(
+        "station_id",
+        "state",
+        "started_at",
+        F.coalesce("ended_at", F.lead("started_at").over(over_blocks)).alias("ended_at"),
+        "readings",
+        F.sum((~goes_on).cast("int")).over(over_blocks).alias("spell"),
+    )
+    joined = edges.groupBy("station_id", "state", "spell").agg(
+        F.min("started_at").alias("started_at"), F.max_by("ended_at", "started_at").alias("ended_at"), F.sum("readings").alias("readings")
+    )
+    return joined.drop("spell").unionByName(runs.where(~at_edge).drop("block", "run")).where("state <> ''")
+
+
 def data_sufficiency(
     readings: DataFrame,
     as_of: TimeLike,
@@ -305,11 +341,6 @@ def data_quality_summary(readings: DataFrame, observations: DataFrame) -> DataFr
     )
 
 
-def keep_recent_days(df: DataFrame, date_col: str, as_of: TimeLike, days: int) -> DataFrame:
-    """Whole days on or after the UTC date of ``as_of`` minus ``days``; later dates are kept."""
-    return df.where(F.col(date_col) >= F.date_sub(utc_date(ts(as_of)), int(days)))
-
-
 def rows_per_day(df: DataFrame, date_col: str, table_name: str) -> DataFrame:
     """Row count per date of a table, repeats included."""
     return df.groupBy(F.col(date_col).alias("day")).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -6,6 +6,9 @@ run; no job reads the clock.
 """
 
 AS_OF = "2026-02-23 00:00:00"
+# Jobs over all landed responses run when the last of them is in.
+CYCLE_AS_OF = "2026-02-23 18:00:00"
+UPKEEP_AS_OF = "2026-02-24 18:00:00"
 LOOKBACK_DAYS = 7
 MIN_ROWS = 5000
 MAX_AGE_HOURS = 48

@@ -8,13 +8,17 @@ test suite runs them on DuckDB as an independent check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.functions.calendar import TimeLike, hours_after
 from pedalcast.operators import history as hist
 from pedalcast.operators import weather as wx
 from pedalcast.plans import defaults as D
+from pedalcast.plans.ingest import drop_expired_days
 from pedalcast.session import run_dir, use_utc
+from pedalcast.sources.lasting import DATE_COLUMNS, StoredTables
 from pedalcast.sources.store import write_partitioned
 from pedalcast.sources.tables import read_table
 
@@ -357,31 +361,34 @@ SELECT 'forecast_store', count(*), max(forecast_time),
 """
 
 
-def retention_sweep(spark: SparkSession, data_dir: str, as_of: TimeLike = D.AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Expire whole days older than each table's retention and report what each table keeps.
+def empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how long each station was without bikes or without free stands, over the stored history."""
+    use_utc(spark)
+    return hist.empty_full_spells(read_table(spark, data_dir, "station_readings"))
 
-    The kept rows of each table are written, partitioned by their date, as
-    a new version of the table under ``out_dir``; the report is computed
-    from what was written.
-    """
+
+EMPTY_FULL_SPELLS_SQL = """
+WITH r AS (
+  SELECT station_id, scraped_at,
+         CASE WHEN available_bikes = 0 THEN 'empty' WHEN available_stands = 0 THEN 'full' ELSE '' END AS state
+  FROM station_readings WHERE upper(status) = 'OPEN' AND capacity <> 0
+  QUALIFY row_number() OVER (PARTITION BY station_id, scraped_at ORDER BY available_bikes DESC, available_stands DESC) = 1),
+n AS (
+  SELECT *, lead(scraped_at) OVER w AS next_at,
+         row_number() OVER w - row_number() OVER (PARTITION BY station_id, state ORDER BY scraped_at) AS spell
+  FROM r WINDOW w AS (PARTITION BY station_id ORDER BY scraped_at))
+SELECT station_id, state, min(scraped_at) AS started_at, arg_max(struct_pack(x := next_at), scraped_at).x AS ended_at, count(*) AS readings
+FROM n WHERE state <> '' GROUP BY station_id, state, spell
+"""
+
+
+def retention_sweep(spark: SparkSession, data_dir: str, as_of: TimeLike = D.AS_OF, tables: StoredTables | None = None) -> DataFrame:
+    """Take whole days older than each table's retention out of ``tables`` and report what each keeps."""
     use_utc(spark)
-    base = out_dir or run_dir(spark, "retention")
-    tables = (
-        ("station_readings", "scraped_date"),
-        ("weather_observations", "obs_date"),
-        ("weather_forecasts", "forecast_date"),
-    )
-    reports = []
-    for name, date_col in tables:
-        kept = hist.keep_recent_days(read_table(spark, data_dir, name), date_col, as_of, D.RETENTION_DAYS[name])
-        path = f"{base}/{name}"
-        write_partitioned(kept, path, date_col)
-        stored = spark.read.parquet(path)
-        reports.append(hist.rows_per_day(stored, date_col, name))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    tables = (tables or StoredTables.fresh(spark, "retention")).load(data_dir, D.RETENTION_DAYS)
+    drop_expired_days(tables, as_of)
+    reports = [hist.rows_per_day(tables.read(name), DATE_COLUMNS[name], name) for name in D.RETENTION_DAYS]
+    return reduce(DataFrame.unionByName, reports)
 
 
 RETENTION_SWEEP_SQL = """

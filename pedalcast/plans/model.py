@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.functions.calendar import TimeLike, hours_after, ts
+from pedalcast.functions.calendar import TimeLike, hours_after, ts, utc_date
 from pedalcast.operators import features as feat
 from pedalcast.operators import forecast as fc
 from pedalcast.operators import history as hist
@@ -27,6 +27,7 @@ from pedalcast.operators import weather as wx
 from pedalcast.operators.ridge import fit_ridge as ridge_fit
 from pedalcast.plans import defaults as D
 from pedalcast.session import materialize, run_dir, use_utc
+from pedalcast.sources.lasting import StoredTables
 from pedalcast.sources.models import load_model, save_model
 from pedalcast.sources.schemas import FORECAST_STORE, PROFILE_STORE
 from pedalcast.sources.store import merge_by_key, write_table
@@ -271,7 +272,7 @@ def starting_levels(snapshot: DataFrame, readings: DataFrame) -> DataFrame:
     """Starting level per station: the snapshot's bikes, or history's newest when the snapshot is empty."""
     if not snapshot.isEmpty():
         return _snapshot_levels(snapshot)
-    newest = hist.latest_per_station(hist.exact_distinct(readings.select(*hist.READING_COLUMNS)))
+    newest = hist.latest_per_station(readings.select(*hist.READING_COLUMNS))
     return newest.select("station_id", F.col("available_bikes").cast("double").alias("p0"))
 
 
@@ -376,36 +377,33 @@ def upsample_forecast(
     return fc.upsample_forecast(hourly, fc.floor_to_hour(start), hours, step_minutes)
 
 
-def predict_and_store(
+def predict(
     spark: SparkSession,
     model_path: str,
     levels: DataFrame,
     forecasts: DataFrame,
-    store: DataFrame,
-    out_path: str,
     start: TimeLike,
     hours: int = D.FORECAST_HOURS,
     step_minutes: int = D.STEP_MINUTES,
     clamp: bool = True,
-) -> tuple[DataFrame, int]:
-    """Forecast from a saved model and upsert the result into the stored forecasts.
-
-    Returns the forecast rows (read back from the written table) and the
-    number of rows written.  Fails when there is no station or no forecast
-    weather.
-    """
+) -> DataFrame:
+    """Forecast rows from a saved model, stamped with the run time; fails when there is no station."""
     model = load_model(spark, model_path)
     if levels.isEmpty():
         raise ValueError("no stations to forecast")
     t0 = fc.floor_to_hour(start)
     wx_hours = wx.hourly_weather_forecast(forecasts, t0, hours_after(t0, hours))
     rows = forecast_stations(levels, model.intercept, model.betas, model.effects, wx_hours, t0, hours, step_minutes, clamp)
-    written = materialize(rows.withColumn("updated_at", F.current_timestamp()))
-    merged = merge_by_key(store.select(*FORECAST_STORE.fieldNames()), written, ["station_id", "forecast_time"])
-    write_table(merged, out_path)
-    n_written = written.count()
-    log.info("stored %d forecast rows in %s", n_written, out_path)
-    return written.select("station_id", "forecast_time", "available_bike"), n_written
+    return materialize(rows.withColumn("updated_at", F.current_timestamp()))
+
+
+def store_forecasts(tables: StoredTables, rows: DataFrame) -> None:
+    """Update the stored forecasts by station and time; only the days that ``rows`` covers are written."""
+    rows = rows.withColumn("forecast_date", utc_date(F.col("forecast_time")))
+    days = F.broadcast(rows.select("forecast_date").distinct())  # one row per day of the horizon
+    touched = tables.read("forecast_store").join(days, "forecast_date", "left_semi")
+    tables.replace_days("forecast_store", merge_by_key(touched, rows, ["station_id", "forecast_time"]))
+    log.info("stored forecasts in %s", tables.database)
 
 
 def forecast_refresh(
@@ -416,19 +414,19 @@ def forecast_refresh(
     step_minutes: int = D.STEP_MINUTES,
     clamp: bool = True,
     model_path: str | None = None,
-    out_dir: str | None = None,
+    tables: StoredTables | None = None,
     as_of: TimeLike = D.AS_OF,
 ) -> DataFrame:
     """The prediction job: forecast every station at 5-minute steps and store the result.
 
     Without ``model_path`` the model is trained first by the training job
-    as of ``as_of``.  The merged forecast table is written under ``out_dir``.
+    as of ``as_of``.  The stored forecasts are those of ``tables``.
     """
     use_utc(spark)
-    base = out_dir or run_dir(spark, "forecast")
+    tables = (tables or StoredTables.fresh(spark, "forecast")).load(data_dir, ["forecast_store"])
     readings = read_table(spark, data_dir, "station_readings")
     if model_path is None:
-        model_path = f"{base}/model"
+        model_path = f"{run_dir(spark, 'training')}/model"
         train_model(
             readings,
             read_table(spark, data_dir, "weather_observations"),
@@ -437,19 +435,9 @@ def forecast_refresh(
             as_of,
         )
     levels = starting_levels(read_table(spark, data_dir, "station_snapshot"), readings)
-    rows, _ = predict_and_store(
-        spark,
-        model_path,
-        levels,
-        read_table(spark, data_dir, "weather_forecasts"),
-        read_table(spark, data_dir, "forecast_store"),
-        f"{base}/forecast_store",
-        start,
-        hours,
-        step_minutes,
-        clamp,
-    )
-    return rows
+    rows = predict(spark, model_path, levels, read_table(spark, data_dir, "weather_forecasts"), start, hours, step_minutes, clamp)
+    store_forecasts(tables, rows)
+    return rows.select("station_id", "forecast_time", "available_bike")
 
 
 def profile_cells(readings: DataFrame, as_of: TimeLike, lookback_days: int) -> DataFrame:
@@ -488,9 +476,13 @@ def profile_refresh(
     )
 
 
-def analytics_run(
-    spark: SparkSession,
-    data_dir: str,
+def analytics(
+    tables: StoredTables,
+    readings: DataFrame,
+    snapshot: DataFrame,
+    observations: DataFrame,
+    forecasts: DataFrame,
+    fallback: DataFrame,
     as_of: TimeLike = D.AS_OF,
     lookback_days: int = D.LOOKBACK_DAYS,
     alpha: float = D.ALPHA,
@@ -498,38 +490,32 @@ def analytics_run(
     use_fallback: bool = True,
     hours: int = D.FORECAST_HOURS,
     step_minutes: int = D.STEP_MINUTES,
-    out_dir: str | None = None,
 ) -> DataFrame:
-    """The whole analytics batch; returns the stored forecast table after the run."""
+    """Refresh the stored profile, train and save a model, update the stored forecasts; returns these."""
+    spark = tables.spark
+    cells = profile_cells(readings, as_of, lookback_days)
+    tables.replace("profile_store", merge_by_key(tables.read("profile_store"), cells, ["station_id", "day", "hour"]))
+    model = f"{run_dir(spark, 'training')}/model"
+    train_model(readings, observations, fallback, model, as_of, lookback_days, alpha, include_station_fe, use_fallback)
+    store_forecasts(tables, predict(spark, model, starting_levels(snapshot, readings), forecasts, as_of, hours, step_minutes))
+    return tables.read("forecast_store").select(*FORECAST_STORE.fieldNames())
+
+
+def analytics_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: TimeLike = D.AS_OF,
+    tables: StoredTables | None = None,
+    **settings,
+) -> DataFrame:
+    """The whole analytics batch over ``data_dir``; returns the stored forecast table after the run.
+
+    ``settings`` are those of ``analytics``: lookback, penalty, station effects, stand-in rows, horizon and step.
+    """
     use_utc(spark)
-    base = out_dir or run_dir(spark, "analytics")
-    readings = read_table(spark, data_dir, "station_readings")
-    observations = read_table(spark, data_dir, "weather_observations")
-    refresh_profile(readings, read_table(spark, data_dir, "profile_store"), as_of, lookback_days, f"{base}/profile_store")
-    trained = train_model(
-        readings,
-        observations,
-        read_table(spark, data_dir, "fallback_hourly"),
-        f"{base}/model",
-        as_of,
-        lookback_days,
-        alpha,
-        include_station_fe,
-        use_fallback,
-    )
-    levels = starting_levels(read_table(spark, data_dir, "station_snapshot"), readings)
-    predict_and_store(
-        spark,
-        trained.model_path,
-        levels,
-        read_table(spark, data_dir, "weather_forecasts"),
-        read_table(spark, data_dir, "forecast_store"),
-        f"{base}/forecast_store",
-        as_of,
-        hours,
-        step_minutes,
-    )
-    return spark.read.schema(FORECAST_STORE).parquet(f"{base}/forecast_store")
+    tables = (tables or StoredTables.fresh(spark, "analytics")).load(data_dir, ["profile_store", "forecast_store"])
+    names = ("station_readings", "station_snapshot", "weather_observations", "weather_forecasts", "fallback_hourly")
+    return analytics(tables, *[read_table(spark, data_dir, x) for x in names], as_of, **settings)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -565,9 +551,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str, origin: TimeLike = D.B
     past = readings.where(F.col("scraped_at") <= cut)
     observations = read_table(spark, data_dir, "weather_observations").where(F.col("observed_at") <= cut)
     trained = train_model(past, observations, read_table(spark, data_dir, "fallback_hourly"), f"{base}/model", origin)
-    newest = hist.latest_per_station(hist.exact_distinct(past.select(*hist.READING_COLUMNS)))
+    newest = hist.latest_per_station(past.select(*hist.READING_COLUMNS))
     levels = newest.select("station_id", F.col("available_bikes").cast("double").alias("p0"))
     issued = read_table(spark, data_dir, "weather_forecasts").where(F.col("generated_at") <= cut)
-    empty_store = spark.createDataFrame([], FORECAST_STORE)
-    rows, _ = predict_and_store(spark, trained.model_path, levels, issued, empty_store, f"{base}/forecast_store", origin)
+    rows = predict(spark, trained.model_path, levels, issued, origin).drop("updated_at")
     return fc.forecast_accuracy(rows, readings)

@@ -94,6 +94,26 @@ WEATHER_PAYLOADS = _schema(
     ("payload", StringType()),
 )
 
+# Current weather: one row per location, replaced when a newer observation lands.
+WEATHER_CURRENT = _schema(
+    ("location_key", StringType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
+    ("observed_at", TimestampType()),
+    ("timezone_offset_seconds", IntegerType()),
+    ("temperature", DoubleType()),
+    ("feels_like", DoubleType()),
+    ("humidity", IntegerType()),
+    ("pressure", IntegerType()),
+    ("wind_speed", DoubleType()),
+    ("wind_deg", IntegerType()),
+    ("clouds", IntegerType()),
+    ("visibility", IntegerType()),
+    ("weather_main", StringType()),
+    ("weather_description", StringType()),
+    ("updated_at", TimestampType()),
+)
+
 FORECAST_STORE = _schema(
     ("station_id", LongType()),
     ("forecast_time", TimestampType()),

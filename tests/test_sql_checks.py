@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from pedalcast.operators.history import empty_full_spells
 from pedalcast.plans import dashboard, history, ingest, model, research
 from tests.conftest import assert_frames_match, duck_query
 
@@ -12,6 +13,7 @@ CASES = [
     ("hourly_availability", history.hourly_availability, history.HOURLY_AVAILABILITY_SQL, False),
     ("hourly_weather", history.hourly_weather, history.HOURLY_WEATHER_SQL, False),
     ("hourly_weather_forecast", history.hourly_weather_forecast, history.HOURLY_WEATHER_FORECAST_SQL, False),
+    ("empty_full_spells", history.empty_full_spells, history.EMPTY_FULL_SPELLS_SQL, False),
     ("latest_weather_forecast", history.latest_weather_forecast, history.LATEST_WEATHER_FORECAST_SQL, False),
     ("weather_forecast_window", history.weather_forecast_window, history.WEATHER_FORECAST_WINDOW_SQL, True),
     ("data_sufficiency", history.data_sufficiency, history.DATA_SUFFICIENCY_SQL, False),
@@ -55,8 +57,16 @@ def test_matches_sql(request, spark, folder, name, job, sql, ordered):
     assert_frames_match(actual, expected, ordered=ordered)
 
 
-def test_retention_report_matches_sql(spark, small, scratch):
-    actual = history.retention_sweep(spark, small, out_dir=scratch).toPandas()
+def test_retention_report_matches_sql(spark, small):
+    actual = history.retention_sweep(spark, small).toPandas()
     expected = duck_query(small, history.RETENTION_SWEEP_SQL)
     expected["day"] = expected["day"].dt.date
     assert_frames_match(actual, expected)
+
+
+@pytest.mark.parametrize("hours", [1, 1000])
+def test_spells_do_not_depend_on_the_blocks(spark, odd, hours):
+    readings = spark.read.parquet(f"{odd}/station_readings.parquet")
+    actual = empty_full_spells(readings, block_hours=hours).toPandas()
+    expected = duck_query(odd, history.EMPTY_FULL_SPELLS_SQL)
+    assert_frames_match(actual[expected.columns], expected)

@@ -12,6 +12,8 @@ from pedalcast.operators import views
 from pedalcast.operators import weather as wx
 from pedalcast.plans import history as history_jobs
 from pedalcast.plans import model
+from pedalcast.plans.ingest import drop_expired_days
+from pedalcast.sources.lasting import StoredTables
 from pedalcast.sources.schemas import FORECAST_STORE, STATION_READINGS, WEATHER_FORECASTS
 from pedalcast.sources.store import merge_by_key
 
@@ -80,9 +82,10 @@ def test_upsert_new_rows_win(spark):
 
 def test_retention_keeps_whole_days(spark):
     rows = [(1, _ts(12, d=-7), (AS_OF - dt.timedelta(days=7)).date(), 1, 1, 2, "OPEN"), (1, _ts(23, d=-8), (AS_OF - dt.timedelta(days=8)).date(), 1, 1, 2, "OPEN")]
-    df = spark.createDataFrame(rows, STATION_READINGS)
-    kept = hist.keep_recent_days(df, "scraped_date", AS_OF, 7).collect()
-    assert [r.scraped_date for r in kept] == [(AS_OF - dt.timedelta(days=7)).date()]
+    tables = StoredTables.fresh(spark, "retention")
+    tables.create("station_readings", spark.createDataFrame(rows, STATION_READINGS))
+    drop_expired_days(tables, AS_OF, ["station_readings"])
+    assert [r.scraped_date for r in tables.read("station_readings").collect()] == [(AS_OF - dt.timedelta(days=7)).date()]
 
 
 def test_rain_alert_first_eight_rows(spark):
