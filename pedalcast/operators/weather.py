@@ -88,14 +88,15 @@ def latest_revisions(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def current_forecast(forecasts: DataFrame, start: TimeLike | None = None, end: TimeLike | None = None) -> DataFrame:
-    """Newest revisions with start <= forecast_time < end."""
-    return latest_revisions(in_range(forecasts, "forecast_time", start, end))
+def forecasts_between(forecasts: DataFrame, start: TimeLike, end: TimeLike) -> DataFrame:
+    """Revisions with start <= forecast_time < end; the date is bounded too, so that other days are not read."""
+    days = F.col("forecast_date").between(utc_date(ts(start)), utc_date(ts(end)))
+    return in_range(forecasts.where(days), "forecast_time", start, end)
 
 
 def hourly_weather_forecast(forecasts: DataFrame, start: TimeLike, end: TimeLike) -> DataFrame:
     """Hourly forecast weather over [start, end) from the newest revisions, all locations pooled."""
-    return hourly_conditions(current_forecast(forecasts, start, end), "forecast_time")
+    return hourly_conditions(latest_revisions(forecasts_between(forecasts, start, end)), "forecast_time")
 
 
 def clamp_hours(hours: int, low: int = 1, high: int = 168) -> int:
@@ -110,7 +111,7 @@ def weather_forecast_window(
 ) -> DataFrame:
     """The current forecast for the next ``hours`` (clamped to 1..168), ordered by time."""
     rows = forecasts if location_key is None else forecasts.where(F.col("location_key") == F.lit(location_key))
-    current = current_forecast(rows, as_of, hours_after(as_of, clamp_hours(hours)))
+    current = latest_revisions(forecasts_between(rows, as_of, hours_after(as_of, clamp_hours(hours))))
     return current.select(
         "location_key",
         "forecast_time",
@@ -169,7 +170,7 @@ def rain_alert(forecasts: DataFrame, as_of: TimeLike, rows: int = 8, horizon_hou
     is a ``row_number`` filter that Spark plans as a group limit, so each
     location keeps only eight rows before the final aggregate.
     """
-    window_rows = in_range(forecasts, "forecast_time", as_of, hours_after(as_of, horizon_hours))
+    window_rows = forecasts_between(forecasts, as_of, hours_after(as_of, horizon_hours))
     per_hour = window_rows.groupBy("location_key", "forecast_time").agg(
         F.max(F.struct(F.col("generated_at"), mentions_rain(F.col("weather_main")).alias("rain"))).alias("r")
     )

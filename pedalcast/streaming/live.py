@@ -28,16 +28,18 @@ from pedalcast.operators.history import READING_COLUMNS
 from pedalcast.operators.weather import MEASURES, card_columns
 from pedalcast.plans import defaults as D
 from pedalcast.session import run_dir, use_utc
-from pedalcast.streaming.runner import append_updates, latest_updates, run_until_caught_up, stream_table
+from pedalcast.streaming.runner import latest_updates, publish_updates, run_until_caught_up, stream_table
 
 
-def _run_keyed(spark: SparkSession, aggregated: DataFrame, work: str) -> None:
+def _run_keyed(spark: SparkSession, aggregated: DataFrame, work: str, keys: list[str]) -> DataFrame:
+    """Bring the update log of a streaming aggregate up to date; returns its newest row per key."""
     path = f"{work}/updates"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_updates(batch, batch_id, path)
+        publish_updates(batch, batch_id, path, keys)
 
     run_until_caught_up(aggregated, f"{work}/checkpoint", on_batch, output_mode="update")
+    return latest_updates(spark, path, keys, aggregated.schema)
 
 
 def station_state(readings: DataFrame) -> DataFrame:
@@ -72,8 +74,8 @@ def live_station_status(
     """Every station's live status from the stream of readings, late readings ignored."""
     use_utc(spark)
     work = work_dir or run_dir(spark, "live_status")
-    _run_keyed(spark, station_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger)), work)
-    return status_columns(latest_updates(spark, f"{work}/updates", ["station_id"]))
+    state = station_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger))
+    return status_columns(_run_keyed(spark, state, work, ["station_id"]))
 
 
 def weather_state(observations: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def live_weather_card(
     """Each location's weather card from the stream of observations, late ones ignored."""
     use_utc(spark)
     work = work_dir or run_dir(spark, "live_weather")
-    _run_keyed(spark, weather_state(stream_table(spark, data_dir, "weather_observations", max_files_per_trigger)), work)
-    latest = latest_updates(spark, f"{work}/updates", ["location_key"])
+    state = weather_state(stream_table(spark, data_dir, "weather_observations", max_files_per_trigger))
+    latest = _run_keyed(spark, state, work, ["location_key"])
     return card_columns(latest.select("location_key", "s.*"))
 
 
@@ -118,8 +120,8 @@ def weekly_profile_stream(
     """The weekday x hour profile maintained over a stream of readings."""
     use_utc(spark)
     work = work_dir or run_dir(spark, "profile_stream")
-    _run_keyed(spark, profile_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger), start), work)
-    latest = latest_updates(spark, f"{work}/updates", ["station_id", "day", "hour"])
+    state = profile_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger), start)
+    latest = _run_keyed(spark, state, work, ["station_id", "day", "hour"])
     return latest.select(
         "station_id", "day", "hour", (F.col("bikes") / F.col("readings")).alias("average"), F.col("readings").cast("bigint")
     )
@@ -141,8 +143,8 @@ def hourly_availability_stream(
     """Mean bikes per station and clock hour maintained over a stream with late rows."""
     use_utc(spark)
     work = work_dir or run_dir(spark, "hourly_stream")
-    _run_keyed(spark, hourly_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger)), work)
-    latest = latest_updates(spark, f"{work}/updates", ["station_id", "hour_ts"])
+    state = hourly_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger))
+    latest = _run_keyed(spark, state, work, ["station_id", "hour_ts"])
     return latest.select(
         "station_id", "hour_ts", (F.col("bikes") / F.col("readings")).alias("y_available_bikes"), F.col("readings").cast("bigint")
     )

@@ -14,11 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pedalcast.session import materialize
 from pedalcast.sources.schemas import TABLES
 from pedalcast.sources.store import path_exists
 from pedalcast.sources.tables import table_path
 
+# Batches between two summaries of an update log.
+SUMMARY_BATCHES = 20
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -56,14 +61,52 @@ def append_updates(rows: DataFrame, batch_id: int, path: str) -> None:
     rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(path)
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Newest row per key in an update log (greatest batch id); None when nothing was written."""
-    if not path_exists(spark, path):
-        return None
-    log = spark.read.parquet(path)
+def _tagged(schema: StructType) -> StructType:
+    return StructType([*schema.fields]).add("batch_id", "long")
+
+
+def append_once(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Append a micro-batch's rows, except those that an earlier try of the same batch has written."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        written = spark.read.schema(_tagged(rows.schema)).parquet(path)
+        rows = materialize(rows.exceptAll(written.where(F.col("batch_id") == int(batch_id)).drop("batch_id")))
+    rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(newest.alias("r")).select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
+    newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id"))
+    return log.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*")
+
+
+def _current_log(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The newest summary of an update log and what came after it: near one row per key."""
+    log = spark.read.schema(_tagged(schema)).parquet(path)
+    last = log.agg(F.max("batch_id")).first()[0] or 0
+    for k in range(last - last % SUMMARY_BATCHES, 0, -SUMMARY_BATCHES):
+        if path_exists(spark, f"{path}_summary/{k}/_SUCCESS"):
+            summary = spark.read.schema(log.schema).parquet(f"{path}_summary/{k}")
+            return log.where(F.col("batch_id") > k).unionByName(summary)
+    return log
+
+
+def publish_updates(rows: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
+    """Append a micro-batch's changed keys to an update log and, every ``SUMMARY_BATCHES`` batches, sum it up.
+
+    A summary is a new folder with the newest row of every key, from which readers and the next summary start.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
+    if batch_id and batch_id % SUMMARY_BATCHES == 0:
+        _newest(_current_log(spark, path, keys, schema), keys).write.mode("append").parquet(f"{path}_summary/{batch_id}")
+
+
+def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Newest row per key of an update log with rows of ``schema``; no rows when nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _newest(_current_log(spark, path, keys, schema), keys).drop("batch_id")
 
 
 def run_until_caught_up(

@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from pedalcast.plans import history, ingest
 from pedalcast.streaming import ingest as stream_ingest
-from pedalcast.streaming import live
+from pedalcast.streaming import live, runner
 from tests.conftest import assert_frames_match
 
 
@@ -48,7 +49,7 @@ def test_station_ingest_stream_equals_batch_after_restart(spark, small, scratch)
     stream_ingest.station_ingest_stream(spark, data, work_dir=work, max_files_per_trigger=1)
     _land(files[3:])
     streamed = stream_ingest.station_ingest_stream(spark, data, work_dir=work, max_files_per_trigger=2).toPandas()
-    batch = ingest.station_ingest(spark, small, out_dir=f"{scratch}/batch").toPandas()
+    batch = ingest.station_ingest(spark, small).toPandas()
     assert_frames_match(streamed[batch.columns.tolist()], batch)
     snap = stream_ingest.current_snapshot(spark, spark.read.parquet(f"{small}/station_snapshot.parquet"), work).toPandas()
     expected = ingest.snapshot_after_ingest(spark, small).toPandas()
@@ -66,7 +67,7 @@ def test_weather_ingest_stream_equals_batch(spark, small, scratch):
     stream_ingest.weather_ingest_stream(spark, data, work_dir=work, max_files_per_trigger=1)
     _land(files[2:])
     streamed = stream_ingest.weather_ingest_stream(spark, data, work_dir=work, max_files_per_trigger=1).toPandas()
-    batch = ingest.weather_ingest(spark, small, out_dir=f"{scratch}/batch").toPandas()
+    batch = ingest.weather_ingest(spark, small).toPandas()
     assert_frames_match(streamed[batch.columns.tolist()], batch)
 
 
@@ -138,3 +139,30 @@ def test_hourly_stream_equals_brute_force(spark, folder, scratch):
     exp = raw.groupby(["station_id", "hour_ts"]).available_bikes.agg(["mean", "count"]).reset_index()
     exp.columns = ["station_id", "hour_ts", "y_available_bikes", "readings"]
     assert_frames_match(got, exp)
+
+
+def test_replayed_batch_leaves_the_quarantine_as_it_is(spark, odd, scratch):
+    payloads, history_rows = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("station_payloads", "station_readings"))
+    for batch_id in (0, 0, 1, 1):
+        stream_ingest.station_batch(spark, payloads.where(f"landing_id % 2 = {batch_id}"), batch_id, history_rows, scratch)
+    rejected = spark.read.parquet(f"{scratch}/station_rejects")
+    expected = ingest.station_feed_rejects(spark, odd)
+    assert_frames_match(rejected.select(*expected.columns).toPandas(), expected.toPandas())
+
+
+def test_update_log_is_summed_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runner, "SUMMARY_BATCHES", 3)
+    path, schema = f"{scratch}/log", StructType().add("k", "integer").add("v", "integer")
+    assert runner.latest_updates(spark, path, ["k"], schema).count() == 0
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7]:
+        rows = [(k, batch_id) for k in range(5) if (k + batch_id) % 2 == 0]
+        runner.publish_updates(spark.createDataFrame(rows, schema), batch_id, path, ["k"])
+    assert sorted(map(tuple, runner.latest_updates(spark, path, ["k"], schema).collect())) == [(0, 6), (1, 7), (2, 6), (3, 7), (4, 6)]
+    assert runner._current_log(spark, path, ["k"], schema).count() == 7  # five keys and the last batch
+
+
+def test_live_views_start_without_landed_files(spark, small, scratch):
+    os.makedirs(f"{scratch}/station_readings.parquet")
+    os.makedirs(f"{scratch}/weather_observations.parquet")
+    views = (live.live_station_status, live.live_weather_card, live.weekly_profile_stream, live.hourly_availability_stream)
+    assert [view(spark, scratch).count() for view in views] == [0, 0, 0, 0]
