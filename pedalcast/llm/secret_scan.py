@@ -26,22 +26,34 @@ TELLING = "password passwd secret token api apikey key auth credential bearer pr
 HARMLESS = "commit sha sha1 sha256 md5 checksum hash digest uuid id ref version card phone isbn order"
 PLACES = "test example sample mock fixture doc"
 FEATURES = ["length", "changes", "digits", "capitals", "distinct", "covered", "telling", "harmless", "sample_path", "assigned"]
-_WORD = "[A-Za-z0-9+/_-]{16,}"
+_NAMED = f"(?i:{'|'.join(TELLING.split())})[\"']?"
+# A long run of letters, digits and signs, or any value right behind ``name=`` or ``name:``.
+_VALUE = f"[A-Za-z0-9+/_-]{{16,}}|(?<={_NAMED}[=:][\"']?)[^\\s\"',;&<>]{{6,}}"
 
 
 def candidates(docs: DataFrame, path: str) -> DataFrame:
-    """Long words with a digit: doc_id, place (word number), word, before, after, path.
+    """Strings that could be secrets: doc_id, place (word number), word, before, after, path.
 
-    ``before`` holds the two words before it and what the word itself says in front of its value, as in
-    ``key=value``.  Null and empty texts have none; repeated rows are listed each.
+    These are all runs of 16 or more letters, digits and signs, and shorter values assigned to a telling name, be it
+    as ``name=value`` or with spaces.  A word of the text can hold several.  ``before`` holds the two words before
+    it and what its own word says in front of it.  Null and empty texts have none; repeated rows are listed each.
     """
-    found = f"""
-        inline(transform(array(split(text, '\\\\s+')), w -> filter(transform(w, (x, i) ->
-            if(char_length(x) >= 16 AND x rlike '[0-9]' AND x rlike '{_WORD}',
-                struct(i AS place, regexp_extract(x, '{_WORD}', 0) AS word,
-                    lower(concat_ws(' ', get(w, i - 2), get(w, i - 1), regexp_extract(x, '^(.*?){_WORD}', 1))) AS before,
-                    lower(coalesce(get(w, i + 1), '')) AS after), null)), y -> y IS NOT NULL))[0])"""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.lower(path), F.lit("")).alias("path"), F.expr(found)).where("word rlike '[0-9]'")
+    words = F.split("text", r"\s+")
+
+    def in_word(x: F.Column, i: F.Column, w: F.Column) -> F.Column:
+        last = F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1))
+        alone = (F.char_length(x) >= 6) & last.rlike(f"{_NAMED} ?[=:]$")
+        values = F.when(x.rlike(_VALUE), F.regexp_extract_all(x, F.lit(_VALUE), F.lit(0))).when(alone, F.array(x))
+
+        def described(value: F.Column) -> F.Column:
+            before = F.lower(F.concat_ws(" ", last, F.call_function("substring_index", x, value, F.lit(1))))
+            return F.struct(i.alias("place"), value.alias("word"), before.alias("before"), F.lower(F.coalesce(F.get(w, i + 1), F.lit(""))).alias("after"))
+
+        return F.transform(F.coalesce(values, F.array().cast("array<string>")), described)
+
+    # The split text is bound to a variable, so that it is cut into words once.
+    found = F.transform(F.array(words), lambda w: F.flatten(F.transform(w, lambda x, i: in_word(x, i, w))))[0]
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.lower(path), F.lit("")).alias("path"), F.inline(found))
 
 
 def _featured(found: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.language_model import score_texts, segment_bits, LogFrequencyFilter
 from pedalcast.llm.personal_data import find_personal_data
-from pedalcast.llm.secret_scan import fit_scanner, scan
+from pedalcast.llm.secret_scan import candidates, fit_scanner, scan
 from pedalcast.llm.top_k import top_k
 from pedalcast.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -101,3 +101,12 @@ def test_secret_scan_learns_from_findings(spark, no_docs):
     found = scan(spark.createDataFrame(docs, "doc_id long, text string, source string"), model).collect()
     assert {r.doc_id: r.is_secret for r in found} == {1: True, 2: False}
     assert scan(no_docs.withColumn("source", F.lit("x")), model).count() == 0
+
+
+def test_every_value_is_a_candidate(spark):
+    # Made-up credentials: behind a long name, second in a line of JSON, short, and assigned with spaces.
+    long, other = "wJalrXUtnFEMIK7MDENG" + "bPxRfiCYEX", "9f" * 10
+    texts = [f"aws_secret_access_key={long}", f'{{"id":"{other}","token":"{long}"}}', "password=hunter22 x", "set password = hunter22 now", "one password two", None]
+    docs = spark.createDataFrame([(k, x, None) for k, x in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.word) for r in candidates(docs, "source").collect()}
+    assert found == {(0, "aws_secret_access_key"), (0, long), (1, other), (1, long), (2, "hunter22"), (3, "hunter22")}
