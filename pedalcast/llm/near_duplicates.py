@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import mix, slices, word_hashes
@@ -110,29 +110,26 @@ def _differing_alike(member: DataFrame, percent: int) -> DataFrame:
 
     ``member`` holds documents ``a`` with their leader ``b``, both sets, the size ``n`` and the component.
     Of d(a) and d(c) shingles in which two documents differ from the leader, they must share at least
-    (d(a) + d(c) - t * (n(a) + n(c))) / 2 to be linked, with t = (100 - percent) / (100 + percent).  The
-    leader is linked with at most one of the two, so d exceeds t * (n + n(leader)) for the other.  That bounds the
-    shared number from one side alone, and of two sets in one order that share so many, the first elements up
-    to that number from the end have one in common.  Shingles that the leader lacks come first: few share them.
+    (d(a) + d(c) - t * (n(a) + n(c))) / 2 to be linked, with t = (100 - percent) / (100 + percent).  All members
+    sort these shingles by how many of them have each, rare ones first.  Behind the first shingle that two
+    members share, both must have as many left as they need to share.  The leader is linked with at most one of
+    the two, so d exceeds t * (n + n(leader)) for the other: that bounds the number from one side alone, and
+    members drop the common shingles at their end before they meet.
     """
     less, more = 100 - percent, 100 + percent
     apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
-    member = member.select("b", "a", "n", "component", F.size("set_b").alias("size_b"), apart.alias("apart")).withColumn("d", F.size("apart"))
-    head = "d + 1 - greatest(1, int(ceil(({}) / {})))"
-    member = member.select(
-        "b", "a", "n", "component", "apart",
-        F.expr(f"d * {more} > {less} * (n + size_b)").alias("far"),
-        F.expr(head.format(f"d * {more} + {less} * (size_b - n)", 2 * more)).alias("head"),
-        F.expr(head.format(f"d * {more} - {less} * (n + size_b)", 2 * more)).alias("long_head"),
-    )
-    member = member.withColumn("apart", F.expr("slice(apart, 1, if(far, greatest(head, long_head), head))"))
-    member = settle(member.drop("long_head"))
-    member = member.select("b", "a", "n", "component", "far", "head", F.posexplode("apart").alias("place", "shingle"))
-    member = member.withColumn("early", F.col("place") < F.col("head")).drop("head", "place")
-    other = member.toDF("b", "a2", "n2", "component2", "far2", "shingle", "early2")
-    met = member.join(other, ["b", "shingle"]).where(
+    member = settle(member.select("b", "a", "n", "component", F.size("set_b").alias("size_b"), apart.alias("apart")))
+    rows = member.select("b", "a", "n", "component", "size_b", F.size("apart").alias("d"), F.explode("apart").alias("shingle"))
+    held = rows.groupBy("b", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    last = Window.partitionBy("b", "a").orderBy(F.desc("held"), F.desc("shingle"))
+    rows = rows.join(held, ["b", "shingle"]).withColumn("left", F.row_number().over(last))
+    far = f"d * {more} > {less} * (n + size_b)"
+    rows = rows.where(f"{2 * more} * left >= d * {more} - {less} * n + if({far}, -{less}, {less}) * size_b")
+    rows = settle(rows.select("b", "shingle", "a", "n", "component", "d", "left"))
+    other = rows.toDF("b", "shingle", "a2", "n2", "component2", "d2", "left2")
+    met = rows.join(other, ["b", "shingle"]).where(
         f"a < a2 AND component <> component2 AND 100 * least(n, n2) >= {percent} * greatest(n, n2)"
-        " AND (early OR NOT far2) AND (early2 OR NOT far)"
+        f" AND {2 * more} * least(left, left2) >= {more} * (d + d2) - {less} * (n + n2)"
     )
     return met.select("a", F.col("a2").alias("b")).distinct()
 
