@@ -128,23 +128,25 @@ def _is_first() -> Column:
 
 
 def _runs(text: str, words: int) -> str:
-    """SQL for the distinct runs of ``words`` words of a text, hashed; a shorter text is one run."""
+    """SQL for the distinct runs of ``words`` words of a text, hashed to 32 bits; a shorter text is one run."""
     cut = f"filter(split(translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[ \\\\x09-\\\\x0D]+'), x -> x <> '')"
-    runs = f"transform(sequence(1, greatest(1, size(w) - {words - 1})), i -> xxhash64(slice(w, i, {words})))"
+    runs = f"transform(sequence(1, greatest(1, size(w) - {words - 1})), i -> hash(slice(w, i, {words})))"
     return f"transform(array({cut}), w -> if(size(w) > 0, array_distinct({runs}), array()))[0]"
 
 
-def _near_copies(docs: DataFrame, cuts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The doc_id of each document that is a near copy of its ``source``, with that one's repeated lines and without."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    copies = docs.join(cuts.where("source IS NOT NULL").select("doc_id", "source"), "doc_id")
-    copies = copies.select("doc_id", "source", F.expr(_runs("text", words)).alias("own"))
-    sources = docs.join(cuts.select(F.col("source").alias("doc_id")).distinct(), "doc_id").join(cuts.drop("source"), "doc_id", "left")
-    rest = F.expr(f"if(repeated_lines IS NULL, null, {_runs(_KEPT, words)})")
-    sources = sources.select(F.col("doc_id").alias("source"), F.expr(_runs("text", words)).alias("whole"), rest.alias("rest"))
+def _near_copies(texts: DataFrame, cuts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The doc_id of each document that is a near copy of its ``source``, with that one's repeated lines and without.
+
+    Only the hashed runs of copies and sources travel to each other; each text is read once.
+    """
+    sources = cuts.where("source IS NOT NULL").select(F.col("source").alias("doc_id")).distinct().withColumn("wanted", F.lit(True))
+    roles = cuts.join(sources, "doc_id", "full").where("wanted OR source IS NOT NULL")
+    rest = F.expr(f"if(wanted AND repeated_lines IS NOT NULL, {_runs(_KEPT, words)}, null)").alias("rest")
+    runs = settle(texts.join(roles, "doc_id").select("doc_id", "source", "wanted", F.expr(_runs("text", words)).alias("own"), rest))
+    sources = runs.where("wanted").select(F.col("doc_id").alias("source"), F.col("own").alias("whole"), "rest")
     near = "size(array_intersect(own, {0})) > 0 AND 100 * size(array_intersect(own, {0})) >= {1} * size(array_union(own, {0}))"
     both = f"{near.format('whole', percent)} AND (rest IS NULL OR ({near.format('rest', percent)}))"
-    return copies.join(sources, "source").where(both).select("doc_id").distinct()
+    return settle(runs.select("doc_id", "source", "own").join(sources, "source").where(both).select("doc_id").distinct())
 
 
 _KEPT = "array_join(filter(split(text, '\n'), (x, i) -> NOT array_contains(repeated_lines, i)), '\n')"
@@ -163,13 +165,15 @@ def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     source = F.max(F.when(F.col("source") != F.col("doc_id"), F.struct("length", (-F.col("source")).alias("first"))))
     cuts = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("repeated_lines"), (-source["first"]).alias("source"))
     cuts = settle(cuts)
-    cuts = cuts.join(_near_copies(docs, cuts, words, percent), "doc_id", "left_anti").select("doc_id", "repeated_lines")
-    joined = docs.join(cuts, "doc_id", "left")
-    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(F.expr(_KEPT))
-    out = joined.withColumn("text", text)
+    # The columns of ``docs`` travel in a struct, so that none can clash with those of the cuts.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
+    near = _near_copies(rows.select("doc_id", "text"), cuts, words, percent)
+    rows = rows.join(cuts.join(near, "doc_id", "left_anti").select("doc_id", "repeated_lines"), "doc_id", "left")
+    cut = F.col("repeated_lines").isNotNull()
+    changed = {"text": F.when(cut, F.expr(_KEPT)).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("repeated_lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.when(cut, F.char_length(F.expr(_KEPT))).otherwise(F.col("rest.n_chars"))
+    return rows.select(*(changed.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

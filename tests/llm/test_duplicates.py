@@ -56,6 +56,10 @@ def test_line_classes_and_kept_lines(spark, no_docs):
     kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(docs).collect()}
     assert kept == {1: (rows[0][1], len(rows[0][1])), 2: (prose(3), len(prose(3))), 3: ("", 0), 4: (None, None), 5: ("", 0)}
     assert line_classes(no_docs).count() == 0
+    # Columns that share a name with those of the job, and a row that occurs twice.
+    extra = docs.union(docs.where("doc_id = 3")).selectExpr("*", "doc_id AS repeated_lines", "'x' AS source")
+    kept = sorted((r.doc_id, r.text or "", r.repeated_lines, r.source) for r in drop_repeated_lines(extra).collect())
+    assert kept == [(k, t or "", k, "x") for k, t in ((1, rows[0][1]), (2, prose(3)), (3, ""), (3, ""), (4, None), (5, ""))]
 
 
 def test_only_near_copies_keep_repeated_lines(spark):
