@@ -18,6 +18,6 @@ def settle(df: DataFrame) -> DataFrame:
     before = conf.get(_FREE, "false")
     conf.set(_FREE, "true")
     try:
-        return materialize(df)
+        return materialize(df.select("*"))  # Spark reads the setting when a DataFrame is made
     finally:
         conf.set(_FREE, before)
