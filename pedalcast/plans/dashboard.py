@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.functions.calendar import TimeLike
-from pedalcast.operators import views
+from pedalcast.operators import outlook, views
 from pedalcast.plans import defaults as D
 from pedalcast.session import run_dir, use_utc
 from pedalcast.sources.tables import read_table
@@ -155,3 +155,72 @@ FROM j
 LEFT JOIN station_snapshot a ON a.station_id = j.start_station_id
 LEFT JOIN station_snapshot b ON b.station_id = j.end_station_id
 """
+
+
+def station_profile_lookup(spark: SparkSession, data_dir: str, station_id: int | None = None) -> DataFrame:
+    """The stored weekday-by-hour profile of a station (all stations by default), as it was saved."""
+    use_utc(spark)
+    return outlook.profile_cells(read_table(spark, data_dir, "profile_store"), station_id)
+
+
+STATION_PROFILE_LOOKUP_SQL = """
+SELECT station_id, day, hour, average FROM profile_store
+ORDER BY station_id, list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], day), hour
+"""
+
+
+def forecast_vs_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts per hour beside the usual availability, with the unusual hours flagged."""
+    use_utc(spark)
+    tables = [read_table(spark, data_dir, name) for name in ("forecast_store", "profile_store", "station_snapshot")]
+    return outlook.forecast_vs_profile(*tables)
+
+
+FORECAST_VS_PROFILE_SQL = """
+WITH f AS (
+  SELECT station_id, date_trunc('hour', forecast_time) AS hour_ts, avg(available_bike) AS forecast
+  FROM forecast_store GROUP BY 1, 2),
+j AS (
+  SELECT f.*, p.average AS usual, nullif(s.capacity, 0) AS c
+  FROM f
+  LEFT JOIN profile_store p ON p.station_id = f.station_id AND p.day = dayname(hour_ts) AND p.hour = hour(hour_ts)
+  LEFT JOIN station_snapshot s ON s.station_id = f.station_id),
+k AS (
+  SELECT *,
+         CASE WHEN forecast / c >= 0.5 THEN 'ok' WHEN forecast / c >= 0.2 THEN 'mid' WHEN forecast / c IS NOT NULL THEN 'low' END AS forecast_class,
+         CASE WHEN usual / c >= 0.5 THEN 'ok' WHEN usual / c >= 0.2 THEN 'mid' WHEN usual / c IS NOT NULL THEN 'low' END AS usual_class
+  FROM j)
+SELECT station_id, hour_ts, forecast, usual, forecast - usual AS difference, forecast_class, usual_class,
+       forecast_class <> usual_class AS unusual
+FROM k
+"""
+
+
+def journey_outlook(spark: SparkSession, data_dir: str, depart: TimeLike = D.AS_OF) -> DataFrame:
+    """Whether each planned ride will find a bike at its start and a free stand at its end."""
+    use_utc(spark)
+    tables = [read_table(spark, data_dir, name) for name in ("journeys", "forecast_store", "station_snapshot")]
+    return outlook.journey_outlook(*tables, depart)
+
+
+JOURNEY_OUTLOOK_SQL = """
+WITH j AS (
+  SELECT *, greatest(3, floor(floor(distance_m / 100.0 + 0.5) / 10.0 / 0.25 + 0.5))::INTEGER AS m FROM journeys),
+t AS (
+  SELECT journey_id, start_station_id, end_station_id, CASE WHEN distance_m IS NOT NULL THEN m END AS minutes,
+         TIMESTAMPTZ '2026-02-23 00:00:00+00' AS depart_at,
+         CASE WHEN distance_m IS NOT NULL THEN TIMESTAMPTZ '2026-02-23 00:00:00+00' + to_minutes(m) END AS arrive_at
+  FROM j),
+r AS (
+  SELECT t.*, CAST(trunc(a.available_bike) AS INTEGER) AS bikes_at_start,
+         CASE WHEN s.capacity IS NOT NULL AND b.available_bike IS NOT NULL
+              THEN greatest(s.capacity - CAST(trunc(b.available_bike) AS INTEGER), 0) END AS stands_at_end
+  FROM t
+  ASOF LEFT JOIN forecast_store a ON a.station_id = t.start_station_id AND a.forecast_time >= t.depart_at
+  ASOF LEFT JOIN forecast_store b ON b.station_id = t.end_station_id AND b.forecast_time >= t.arrive_at
+  LEFT JOIN station_snapshot s ON s.station_id = t.end_station_id)
+SELECT journey_id, start_station_id, end_station_id, minutes, arrive_at, bikes_at_start, stands_at_end,
+       CASE WHEN bikes_at_start IS NOT NULL AND stands_at_end IS NOT NULL
+            THEN bikes_at_start >= 1 AND stands_at_end >= 1 END AS possible
+FROM r
+"""

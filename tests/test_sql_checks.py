@@ -31,6 +31,9 @@ CASES = [
     ("station_forecast_window_closed", dashboard.station_forecast_window_closed, dashboard.STATION_FORECAST_WINDOW_CLOSED_SQL, True),
     ("forecast_at", dashboard.forecast_at, dashboard.FORECAST_AT_SQL, False),
     ("journey_summary", dashboard.journey_summary, dashboard.JOURNEY_SUMMARY_SQL, False),
+    ("station_profile_lookup", dashboard.station_profile_lookup, dashboard.STATION_PROFILE_LOOKUP_SQL, True),
+    ("forecast_vs_profile", dashboard.forecast_vs_profile, dashboard.FORECAST_VS_PROFILE_SQL, False),
+    ("journey_outlook", dashboard.journey_outlook, dashboard.JOURNEY_OUTLOOK_SQL, False),
     ("training_set", model.training_set, model.TRAINING_SET_SQL, False),
     ("design_matrix", model.design_matrix, model.DESIGN_MATRIX_SQL, False),
     ("select_training_source", model.select_training_source, model.SELECT_TRAINING_SOURCE_SQL, False),
@@ -42,6 +45,7 @@ CASES = [
     ("weather_feed_rejects", ingest.weather_feed_rejects, ingest.WEATHER_FEED_REJECTS_SQL, False),
     ("weather_payload_forecasts", ingest.weather_payload_forecasts, ingest.WEATHER_PAYLOAD_FORECASTS_SQL, False),
     ("weather_ingest", ingest.weather_ingest, ingest.WEATHER_INGEST_SQL, False),
+    ("research_extract", research.research_extract, research.RESEARCH_EXTRACT_SQL, False),
     ("research_clean", research.research_clean, research.RESEARCH_CLEAN_SQL, False),
     ("research_features", research.research_features, research.RESEARCH_FEATURES_SQL, False),
     ("regression_metrics", research.regression_metrics, research.REGRESSION_METRICS_SQL, False),
