@@ -40,8 +40,9 @@ def leaked_items(
 ) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, coverage, changed.
 
-    ``coverage`` is the share of the item's runs of ``window`` words that meet the document at one
-    offset; items reach the given share, and their placeholders stand for the same words throughout.
+    ``coverage`` is the share of the item's words that lie in runs of ``window`` words which meet the document
+    in one place; items reach the given share, and their placeholders stand for the same words throughout.  Words
+    inserted, dropped or changed between the runs may move them by up to ``window`` words against each other.
     ``changed`` counts the placeholder values that differ from the item's.  Items with fewer words
     than ``window`` are not searched, nor are runs with more placeholders than words.  Up to ``small``
     benchmark runs are broadcast; more are joined by a shuffle.  Null and empty texts hold nothing;
@@ -53,14 +54,20 @@ def leaked_items(
     known = _windows(items, "item_id", window)
     known = known.join(items.select("item_id", F.posexplode(F.expr(dense)).alias("place", "words")), ["item_id", "place"])
     known = materialize(known.where(f"2 * words >= {window}").withColumnRenamed("place", "item_place"))
-    total = known.groupBy("item_id").agg(F.count("*").alias("total"))
+    inside = "size(array_distinct(flatten(transform({0}, x -> sequence({1}, {1} + {2})))))"
+    total = known.groupBy("item_id").agg(F.collect_set("item_place").alias("runs"))
+    total = total.select("item_id", F.expr(inside.format("runs", "x", window - 1)).alias("total"))
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     few = known.count() <= small
     met = _windows(docs, "doc_id", window).join(F.broadcast(known) if few else known, "hash")
-    met = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-    met = met.agg(F.count_distinct("item_place").alias("runs")).join(total, "item_id").withColumn("coverage", F.col("runs") / F.col("total"))
-    met = materialize(met.where(F.col("coverage") >= coverage).select("doc_id", "item_id", "shift", "coverage"))
+    # Two overlapping rows of bins: offsets that differ by no more than ``window`` share a bin in one of them.
+    met = met.withColumn("shift", F.col("place") - F.col("item_place"))
+    bins = [F.struct(F.lit(k).alias("row"), F.floor((F.col("shift") + k * window) / (2 * window)).alias("bin")) for k in (0, 1)]
+    met = met.select("doc_id", "item_id", F.struct("item_place", "shift").alias("run"), F.explode(F.array(*bins)).alias("spot"))
+    met = met.groupBy("doc_id", "item_id", "spot").agg(F.collect_set("run").alias("runs")).join(total, "item_id")
+    met = met.withColumn("coverage", F.expr(inside.format("runs", "x.item_place", window - 1)) / F.col("total"))
+    met = materialize(met.where(F.col("coverage") >= coverage).select("doc_id", "item_id", "runs", "coverage"))
 
     few = met.count() <= small
     both = docs.withColumn("doc", F.split(F.trim("text"), r"\s+")).drop("text").join(F.broadcast(met) if few else met, "doc_id")
@@ -68,8 +75,9 @@ def leaked_items(
     bare = "regexp_replace(lower({}), '[^\\\\p{{L}}\\\\p{{N}}]+$', '')"
     slots = f"""
         array_distinct(filter(
-            transform(item, (x, i) -> if({_template('x')} IN ('{_NUMBER}', '{_NAME}', '{_UNIT}') AND get(doc, i + shift) IS NOT NULL,
-                struct({bare.format('x')} AS was, {bare.format('get(doc, i + shift)')} AS now), null)),
+            flatten(transform(runs, r -> transform(sequence(r.item_place, r.item_place + {window - 1}), i ->
+                if({_template('item[i]')} IN ('{_NUMBER}', '{_NAME}', '{_UNIT}'),
+                    struct({bare.format('item[i]')} AS was, {bare.format('doc[i + r.shift]')} AS now), null)))),
             s -> s IS NOT NULL))"""
     both = both.select("doc_id", "item_id", "coverage", F.expr(slots).alias("slots"))
     steady = both.where("size(array_distinct(transform(slots, s -> s.was))) >= 0.9 * size(slots)")

@@ -111,3 +111,12 @@ def test_leaks_with_other_numbers_and_names(spark, no_docs):
     assert found == {(1, 7): 0, (2, 7): 3}
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
     assert leaked_items(no_docs, benchmark).count() == 0
+
+
+def test_leaks_with_a_word_more_or_less(spark):
+    """Made-up questions with one word inserted, dropped or changed in the middle are found as well."""
+    item = "the old ferry leaves the north pier at 9 and reaches the small island before the tide turns at 11"
+    texts = [item.replace("reaches", "slowly reaches"), item.replace("and reaches", "reaches"), item.replace("reaches", "finds"), item[:40]]
+    docs = spark.createDataFrame([(k, f"{prose(k)} {text} {prose(k + 9)}") for k, text in enumerate(texts)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.changed) for r in found.collect()) == [(0, 0), (1, 0), (2, 0)]
