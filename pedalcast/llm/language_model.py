@@ -211,18 +211,20 @@ def _with_segments(
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
 
 
-def _weights(ratios: list[np.ndarray], classes: int = 64) -> np.ndarray:
-    """Per level of the word before, the weight of pair counts that makes the sampled tokens likeliest."""
-    level, ratio = (np.concatenate(x) for x in zip(*ratios)) if ratios else (np.zeros(0, int), np.zeros(0))
+def _weights(level: np.ndarray, ratio: np.ndarray, n: np.ndarray, classes: int = 64) -> np.ndarray:
+    """Per level of the word before, the weight of pair counts that makes the tokens likeliest.
+
+    ``n`` tokens each share a level and a ratio of the pair's probability to the word's own.
+    """
     weight = np.full(classes, 0.1)
     for _ in range(30):
         share = weight[level] * ratio / (1 - weight[level] + weight[level] * ratio)
-        weight = (np.bincount(level, share, classes) + 0.1) / (np.bincount(level, minlength=classes) + 1)
+        weight = (np.bincount(level, n * share, classes) + 0.1) / (np.bincount(level, n, classes) + 1)
     return weight
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, frequent_words: int = 1 << 18, sample_rows: int = 2000, megabytes: int = 128, docs_a_segment: int = 4096
+    docs: DataFrame, training: DataFrame, frequent_words: int = 1 << 18, megabytes: int = 128, docs_a_segment: int = 4096
 ) -> DataFrame:
     """Score every document's ``text`` with a model learnt from ``training``.
 
@@ -230,7 +232,7 @@ def score_texts(
     train_tokens, base_score (log10 probability with add-one word counts) and score (log10 probability
     of the model: pair counts mixed with word counts, all read from the filter but those of the
     ``frequent_words`` most frequent words, which workers hold exactly).  The mix is fitted by
-    leaving one out on about ``sample_rows`` training rows.  A filter of up to ``megabytes`` is sent to all
+    leaving one out on all training tokens.  A filter of up to ``megabytes`` is sent to all
     workers; the scores are the same for a larger one.  Null and empty texts hold an end alone.
     Repeated rows are scored each, with one sum for rows that share a doc_id.  Other columns are left
     out; without training text all tokens are unknown.
@@ -275,14 +277,17 @@ def score_texts(
         after = np.minimum(np.maximum(pair - seen, 0) / np.maximum(before - seen, 1), 1)
         return exact, np.log2(np.maximum(before, 1)).astype(np.int64), after / own, (count + 1) / total
 
-    def sampled(batch: pa.RecordBatch, levels: Levels) -> pa.RecordBatch:
+    def mixed(batch: pa.RecordBatch, levels: Levels) -> pa.RecordBatch:
+        """How many tokens have each level and each step of the ratio (16 for a doubling), and the sum of their ratios."""
         _, level, ratio, _ = parts(_tokens(batch.column("text"))[0], 1, levels)
-        return pa.RecordBatch.from_arrays([[level.astype(np.int16).tobytes()], [ratio.astype(np.float32).tobytes()]], ["level", "ratio"])
-
-    share = min(1.0, sample_rows / max(1, training.count()))
-    some = training.where(F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    ratios = over(some, sampled, "level binary, ratio binary").collect()  # bounded by sample_rows
-    weight = _weights([(np.frombuffer(r[0], np.int16).astype(int), np.frombuffer(r[1], np.float32).astype(float)) for r in ratios])
+        step = np.floor(np.log2(np.maximum(ratio, 2.0**-99)) * 16).astype(np.int64)
+        keys, at, n = np.unique(level << 32 | step + (1 << 31), return_inverse=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, n, np.bincount(at, ratio, len(keys)))], ["key", "n", "ratios"])
+
+    steps = over(training.select("text"), mixed, "key long, n long, ratios double").groupBy("key").agg(F.sum("n").alias("n"), F.sum("ratios").alias("ratios"))
+    steps = steps.orderBy("key").toPandas()  # a row for each level and step: thousands for any table
+    n = steps["n"].to_numpy(float)
+    weight = _weights(steps["key"].to_numpy(np.int64) >> 32, steps["ratios"].to_numpy(float) / n, n)
 
     def score(batch: pa.RecordBatch, levels: Levels) -> pa.RecordBatch:
         """A row of sums for each document, and rows of its tokens that are not frequent."""

@@ -57,6 +57,14 @@ def test_base_scores_equal_plain_counts(odd_docs, no_docs):
     assert score_texts(no_docs, odd_docs).count() == 0
 
 
+def test_scores_learn_from_every_training_text(spark):
+    # Other ids leave the scores as they are, as no choice of rows by id takes part in the fit.
+    texts = spark.createDataFrame([(k, prose(k % 60, 5 + k % 9)) for k in range(5000)], "doc_id long, text string")
+    moved = texts.withColumn("doc_id", F.col("doc_id") + 1_000_000)
+    first, second = ({r.doc_id % 1_000_000: r.score for r in score_texts(x, x).collect()} for x in (texts, moved))
+    assert first.keys() == second.keys() and all(math.isclose(first[k], second[k], rel_tol=1e-9) for k in first)
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     # Made-up labels: a text is toxic if it holds the made-up insult "grumblefink".
     rows = [(k, prose(k) + (" you grumblefink" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
