@@ -9,9 +9,8 @@
   needed.
 * ``weekly_profile_stream`` / ``hourly_availability_stream``: exact
   repeats are removed by streaming de-duplication over the whole row
-  (rows may arrive however late, so that state keeps every distinct row;
-  configure the RocksDB state store for large histories), then sums and
-  counts per cell.
+  (rows may arrive however late, so that state keeps every distinct row,
+  on the executors' disks), then sums and counts per cell.
 
 Results are published as update logs (see ``runner``): each batch appends
 the keys it changed and readers take the newest row per key.
@@ -28,7 +27,7 @@ from pedalcast.operators.history import READING_COLUMNS
 from pedalcast.operators.weather import MEASURES, card_columns
 from pedalcast.plans import defaults as D
 from pedalcast.session import run_dir, use_utc
-from pedalcast.streaming.runner import latest_updates, publish_updates, run_until_caught_up, stream_table
+from pedalcast.streaming.runner import latest_updates, publish_updates, run_until_caught_up, state_on_disk, stream_table
 
 
 def _run_keyed(spark: SparkSession, aggregated: DataFrame, work: str, keys: list[str]) -> DataFrame:
@@ -121,7 +120,8 @@ def weekly_profile_stream(
     use_utc(spark)
     work = work_dir or run_dir(spark, "profile_stream")
     state = profile_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger), start)
-    latest = _run_keyed(spark, state, work, ["station_id", "day", "hour"])
+    with state_on_disk(spark):
+        latest = _run_keyed(spark, state, work, ["station_id", "day", "hour"])
     return latest.select(
         "station_id", "day", "hour", (F.col("bikes") / F.col("readings")).alias("average"), F.col("readings").cast("bigint")
     )
@@ -144,7 +144,8 @@ def hourly_availability_stream(
     use_utc(spark)
     work = work_dir or run_dir(spark, "hourly_stream")
     state = hourly_state(stream_table(spark, data_dir, "station_readings", max_files_per_trigger))
-    latest = _run_keyed(spark, state, work, ["station_id", "hour_ts"])
+    with state_on_disk(spark):
+        latest = _run_keyed(spark, state, work, ["station_id", "hour_ts"])
     return latest.select(
         "station_id", "hour_ts", (F.col("bikes") / F.col("readings")).alias("y_available_bikes"), F.col("readings").cast("bigint")
     )

@@ -141,6 +141,15 @@ def test_hourly_stream_equals_brute_force(spark, folder, scratch):
     assert_frames_match(got, exp)
 
 
+def test_rows_seen_are_kept_on_disk(spark, small, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    live.hourly_availability_stream(spark, small, work_dir=scratch)
+    with open(f"{scratch}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(provider) == before
+
+
 def test_replayed_batch_leaves_the_quarantine_as_it_is(spark, odd, scratch):
     payloads, history_rows = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("station_payloads", "station_readings"))
     for batch_id in (0, 0, 1, 1):
