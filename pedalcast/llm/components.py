@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.steps import settle
+from pedalcast.session import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.steps import settle
+from pedalcast.session import settle
 
 _PRIME = (1 << 31) - 1  # products of two residues fit into 64 bits
 _BASES = (1_274_216_377, 853_913_689, 1_903_220_047)

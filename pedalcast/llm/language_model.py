@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import mix, slices, word_hashes
-from pedalcast.llm.steps import settle
-from pedalcast.session import materialize
+from pedalcast.session import materialize, settle
 
 END = np.uint64(0x5BD1E9955BD1E995)  # the token after the last word of a text
 BASE = 2.0  # counts are kept as powers of it

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components
-from pedalcast.llm.steps import settle
+from pedalcast.session import settle
 
 
 CROWD = 16  # lines that may share a key before their differing part is cut again

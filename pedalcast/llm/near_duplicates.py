@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import mix, slices, word_hashes
 from pedalcast.llm.components import connected_components
-from pedalcast.llm.steps import settle
+from pedalcast.session import settle
 
 ROWS = 4  # sketch cells in a band
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
