@@ -36,36 +36,33 @@ class LogFrequencyFilter:
     segments: int
     ends: np.ndarray | None = None
 
-    def _held(self, keys: np.ndarray, level: int) -> np.ndarray:
-        """Which keys are stored under ``level``; a few others pass too, but none is missed."""
-        ends = np.arange(1, self.segments + 1) * (len(self.bits) * 8 // self.segments) if self.ends is None else self.ends
-        part = (keys % np.uint64(self.segments)).astype(np.int64)
-        size = np.diff(ends, prepend=0)[part]
-        first = ends[part] - size
-        left = np.arange(len(keys))
-        for place in _places(keys, level, size):
-            at = first[left] + place(left)
-            left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
-        held = np.zeros(len(keys), bool)
-        held[left] = True
-        return held
-
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, 0 for an n-gram that is not stored."""
-        level, found, left = 1, np.zeros(len(keys), np.int64), np.arange(len(keys))
+        """The level of each key, 0 for an n-gram that is not stored.
+
+        Some keys get too high a level, but none too low a one.  Each distinct key is read once.
+        """
+        distinct, at = np.unique(keys, return_inverse=True)
+        ends = np.arange(1, self.segments + 1) * (len(self.bits) * 8 // self.segments) if self.ends is None else self.ends
+        part = (distinct % np.uint64(self.segments)).astype(np.int64)
+        sizes = np.diff(ends, prepend=0)
+        first, size = (ends - sizes)[part], sizes.astype(np.uint64)[part]
+        level, found, left = 1, np.zeros(len(distinct), np.int64), np.arange(len(distinct))
         while len(left):
-            left = left[self._held(keys[left], level)]
+            probe, step = _probes(distinct[left], level)
+            for _ in range(PROBES):
+                bit = first[left] + (probe % size[left]).astype(np.int64)
+                held = np.flatnonzero((self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
+                left, step = left[held], step[held]
+                probe = probe[held] + step
             found[left] = level
             level += 1
-        return found
+        return found[at]
 
 
-def _places(keys: np.ndarray, level: int, size: np.ndarray):
-    """For each probe, a function from the positions still of interest to bit offsets in segments of ``size`` bits."""
-    size = size.astype(np.uint64)
-    a = mix(keys + np.uint64(0x9E3779B97F4A7C15 * level & 0xFFFFFFFFFFFFFFFF))
-    b = mix(a) | np.uint64(1)
-    return [lambda left, k=k: ((a[left] + np.uint64(k) * b[left]) % size[left]).astype(np.int64) for k in range(PROBES)]
+def _probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first probe of each key under ``level``, and the step from one to the next."""
+    first = mix(keys + np.uint64(0x9E3779B97F4A7C15 * level & 0xFFFFFFFFFFFFFFFF))
+    return first, mix(first) | np.uint64(1)
 
 
 def segment_bits(keys: np.ndarray, counts: np.ndarray, size: int = 64) -> np.ndarray:
@@ -74,9 +71,10 @@ def segment_bits(keys: np.ndarray, counts: np.ndarray, size: int = 64) -> np.nda
     size = -(-max(size, int(levels.sum()) * BITS_AN_ENTRY) // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        chosen = keys[levels >= level]
-        for place in _places(chosen, level, np.full(len(chosen), size)):
-            bits[place(np.arange(len(chosen)))] = True
+        probe, step = _probes(keys[levels >= level], level)
+        for _ in range(PROBES):
+            bits[(probe % np.uint64(size)).astype(np.int64)] = True
+            probe = probe + step
     return np.packbits(bits, bitorder="little")
 
 
@@ -124,7 +122,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _by_segment(keys: np.ndarray, segments: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each segment that some of the keys belong to, with their positions."""
     segment = (keys % np.uint64(segments)).astype(np.int64)
-    order = np.argsort(segment, kind="stable")
+    order = np.argsort(segment)
     held, starts = np.unique(segment[order], return_index=True)
     yield from zip(held.tolist(), np.split(order, starts[1:]))
 
@@ -280,13 +278,15 @@ def score_texts(
         """How many tokens have each level and each step of the ratio (16 for a doubling), and the sum of their ratios."""
         _, level, ratio, _ = parts(_tokens(batch.column("text"))[0], 1, levels)
         step = np.floor(np.log2(np.maximum(ratio, 2.0**-99)) * 16).astype(np.int64)
-        keys, at, n = np.unique(level << 32 | step + (1 << 31), return_inverse=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, n, np.bincount(at, ratio, len(keys)))], ["key", "n", "ratios"])
+        keys = level << 12 | step + (1 << 11)
+        n, ratios = np.bincount(keys), np.bincount(keys, ratio)
+        held = np.flatnonzero(n)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (held, n[held], ratios[held])], ["key", "n", "ratios"])
 
     steps = over(training.select("text"), mixed, "key long, n long, ratios double").groupBy("key").agg(F.sum("n").alias("n"), F.sum("ratios").alias("ratios"))
     steps = steps.orderBy("key").toPandas()  # a row for each level and step: thousands for any table
     n = steps["n"].to_numpy(float)
-    weight = _weights(steps["key"].to_numpy(np.int64) >> 32, steps["ratios"].to_numpy(float) / n, n)
+    weight = _weights(steps["key"].to_numpy(np.int64) >> 12, steps["ratios"].to_numpy(float) / n, n)
 
     def score(batch: pa.RecordBatch, levels: Levels) -> pa.RecordBatch:
         """A row of sums for each document, and rows of its tokens that are not frequent."""

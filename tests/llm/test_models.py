@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from pedalcast.llm import language_model
 from pedalcast.llm import top_k as search
 from pedalcast.llm.language_model import score_texts, segment_bits, LogFrequencyFilter
 from pedalcast.llm.personal_data import find_personal_data
@@ -33,6 +34,20 @@ def test_segment_grows_with_its_ngrams():
     assert (held.levels(keys + np.uint64(1)) == 0).mean() > 0.95
 
 
+def test_filter_reads_repeated_ngrams_once(monkeypatch):
+    keys, counts = np.arange(1, 400, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(1, 400)
+    parts = [keys % np.uint64(4) == k for k in range(4)]
+    filled = [segment_bits(keys[x], counts[x]) for x in parts]
+    held = LogFrequencyFilter(np.concatenate(filled), 4, np.cumsum([len(x) * 8 for x in filled]))
+    alone = np.concatenate([LogFrequencyFilter(bits, 1).levels(keys[x]) for bits, x in zip(filled, parts)])
+    order = np.concatenate([np.flatnonzero(x) for x in parts])
+    read, mix = [], language_model.mix
+    monkeypatch.setattr(language_model, "mix", lambda x: read.append(len(x)) or mix(x))
+    assert (held.levels(np.repeat(keys[order], 50)) == np.repeat(alone, 50)).all()
+    assert max(read) == len(keys)
+    assert len(held.levels(keys[:0])) == 0
+
+
 def test_scores_do_not_depend_on_where_the_filter_is(odd_docs):
     training = odd_docs.where("doc_id % 3 <> 0")
     sent, kept = (
