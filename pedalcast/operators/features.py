@@ -53,9 +53,14 @@ def previous_row_lag(df: DataFrame, value: str = "y_available_bikes", out: str =
     return df.withColumn(out, F.lag(F.col(value)).over(w)).where(F.col(out).isNotNull())
 
 
-def training_set(readings: DataFrame, observations: DataFrame, as_of: TimeLike, lookback_days: int = 7) -> DataFrame:
-    """Hourly availability joined to hourly weather, with the previous row's availability."""
-    bikes = hourly_availability(readings, as_of, lookback_days).drop("readings")
+def training_set(
+    readings: DataFrame, observations: DataFrame, as_of: TimeLike, lookback_days: int = 7, hourly: DataFrame | None = None
+) -> DataFrame:
+    """Hourly availability joined to hourly weather, with the previous row's availability.
+
+    ``hourly`` are the ``hourly_sums`` of the same lookback, where a job has them.
+    """
+    bikes = hourly_availability(readings, as_of, lookback_days, hourly).drop("readings")
     wx = hourly_weather(observations, as_of, lookback_days)
     joined = join_hourly_weather(bikes, wx)
     return previous_row_lag(joined).select(*TRAINING_COLUMNS)

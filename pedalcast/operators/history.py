@@ -68,33 +68,43 @@ def recent_readings(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7
     return exact_distinct(window)
 
 
-def weekly_profile(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7) -> DataFrame:
+def hourly_sums(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7) -> DataFrame:
+    """Per station and clock hour of the lookback: the sum of bikes, how many readings hold a count, and all readings.
+
+    A job that needs both ``weekly_profile`` and ``hourly_availability`` works these sums out once and hands
+    them to both, so that history is read and freed from repeats once.
+    """
+    bikes = F.col("available_bikes").cast("double")
+    return recent_readings(readings, as_of, lookback_days).groupBy("station_id", hour_bucket(F.col("scraped_at")).alias("hour_ts")).agg(
+        F.sum(bikes).alias("bikes"), F.count(bikes).alias("counted"), F.count(F.lit(1)).alias("readings")
+    )
+
+
+def weekly_profile(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7, hourly: DataFrame | None = None) -> DataFrame:
     """Mean bikes per station, weekday name and UTC hour over the lookback.
 
     Closed stations count.  The first and last partial hours of the window
     fall in the same (weekday, hour) cell and are averaged together.
+    ``hourly`` are the ``hourly_sums`` of the same lookback, where a job has them.
     """
-    rows = recent_readings(readings, as_of, lookback_days)
-    return (
-        rows.groupBy(
-            "station_id",
-            weekday_name(F.col("scraped_at")).alias("day"),
-            hour_of_day(F.col("scraped_at")).cast("tinyint").alias("hour"),
-        )
-        .agg(
-            F.avg(F.col("available_bikes").cast("double")).alias("average"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-    )
+    if hourly is None:
+        rows, time = recent_readings(readings, as_of, lookback_days), F.col("scraped_at")
+        average, count = F.avg(F.col("available_bikes").cast("double")), F.count(F.lit(1))
+    else:
+        rows, time = hourly, F.col("hour_ts")
+        average, count = F.sum("bikes") / F.sum("counted"), F.sum("readings")
+    return rows.groupBy(
+        "station_id", weekday_name(time).alias("day"), hour_of_day(time).cast("tinyint").alias("hour")
+    ).agg(average.alias("average"), count.alias("readings"))
 
 
-def hourly_availability(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7) -> DataFrame:
-    """Mean bikes per station and clock hour over the lookback (the model target)."""
-    rows = recent_readings(readings, as_of, lookback_days)
-    return rows.groupBy("station_id", hour_bucket(F.col("scraped_at")).alias("hour_ts")).agg(
-        F.avg(F.col("available_bikes").cast("double")).alias("y_available_bikes"),
-        F.count(F.lit(1)).alias("readings"),
-    )
+def hourly_availability(readings: DataFrame, as_of: TimeLike, lookback_days: int = 7, hourly: DataFrame | None = None) -> DataFrame:
+    """Mean bikes per station and clock hour over the lookback (the model target).
+
+    ``hourly`` are the ``hourly_sums`` of the same lookback, where a job has them.
+    """
+    sums = hourly_sums(readings, as_of, lookback_days) if hourly is None else hourly
+    return sums.select("station_id", "hour_ts", (F.col("bikes") / F.col("counted")).alias("y_available_bikes"), "readings")
 
 
 def daily_coverage(readings: DataFrame, relative_sd: float = 0.0075) -> DataFrame:

@@ -136,9 +136,10 @@ def _select_source(
     min_rows: int,
     max_age_hours: float,
     use_fallback: bool,
+    hourly: DataFrame | None = None,
 ) -> tuple[DataFrame, str]:
     """The chosen training rows (checkpointed, with a ``source`` column) and their source."""
-    real = feat.training_set(readings, observations, as_of, lookback_days)
+    real = feat.training_set(readings, observations, as_of, lookback_days, hourly)
     if not use_fallback:
         return materialize(real.withColumn("source", F.lit("real"))), "real"
     verdict = hist.data_sufficiency(readings, as_of, min_rows, max_age_hours, lookback_days).first()
@@ -215,9 +216,15 @@ def train_model(
     use_fallback: bool = True,
     min_rows: int = D.MIN_ROWS,
     max_age_hours: float = D.MAX_AGE_HOURS,
+    hourly: DataFrame | None = None,
 ) -> TrainingResult:
-    """Gate, choose rows, build features, fit and save the model under ``model_path``."""
-    rows, source = _select_source(readings, observations, fallback, as_of, lookback_days, min_rows, max_age_hours, use_fallback)
+    """Gate, choose rows, build features, fit and save the model under ``model_path``.
+
+    ``hourly`` are the ``hourly_sums`` of ``readings`` over the same lookback, where a job has them.
+    """
+    rows, source = _select_source(
+        readings, observations, fallback, as_of, lookback_days, min_rows, max_age_hours, use_fallback, hourly
+    )
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("no training rows")
@@ -440,10 +447,10 @@ def forecast_refresh(
     return rows.select("station_id", "forecast_time", "available_bike")
 
 
-def profile_cells(readings: DataFrame, as_of: TimeLike, lookback_days: int) -> DataFrame:
+def profile_cells(readings: DataFrame, as_of: TimeLike, lookback_days: int, hourly: DataFrame | None = None) -> DataFrame:
     """Recomputed profile cells stamped with the run time."""
     return (
-        hist.weekly_profile(readings, as_of, lookback_days)
+        hist.weekly_profile(readings, as_of, lookback_days, hourly)
         .drop("readings")
         .withColumn("updated_at", F.current_timestamp())
     )
@@ -493,10 +500,13 @@ def analytics(
 ) -> DataFrame:
     """Refresh the stored profile, train and save a model, update the stored forecasts; returns these."""
     spark = tables.spark
-    cells = profile_cells(readings, as_of, lookback_days)
+    hourly = materialize(hist.hourly_sums(readings, as_of, lookback_days))  # for the profile and the training rows
+    cells = profile_cells(readings, as_of, lookback_days, hourly)
     tables.replace("profile_store", merge_by_key(tables.read("profile_store"), cells, ["station_id", "day", "hour"]))
     model = f"{run_dir(spark, 'training')}/model"
-    train_model(readings, observations, fallback, model, as_of, lookback_days, alpha, include_station_fe, use_fallback)
+    train_model(
+        readings, observations, fallback, model, as_of, lookback_days, alpha, include_station_fe, use_fallback, hourly=hourly
+    )
     store_forecasts(tables, predict(spark, model, starting_levels(snapshot, readings), forecasts, as_of, hours, step_minutes))
     return tables.read("forecast_store").select(*FORECAST_STORE.fieldNames())
 

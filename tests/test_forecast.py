@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import features as feat
 from pedalcast.operators import forecast as fc
+from pedalcast.operators import history as hist
 from pedalcast.operators.ridge import fit_ridge
 from pedalcast.plans import model
 
@@ -166,3 +167,23 @@ def test_backtest_scores_every_station_once(spark, small):
     assert out.station_id.isna().sum() == 1
     assert out.station_id.dropna().is_unique
     assert (out.mae <= out.rmse + 1e-12).all()
+
+
+def test_profile_from_hourly_sums_equals_profile_from_readings(spark):
+    rows = [(k % 3 or None, _hour(k % 200) + dt.timedelta(minutes=k % 7), k % 11 if k % 5 else None) for k in range(600)]
+    rows += rows[:50] + [(9, _hour(1), None)]
+    bikes = spark.createDataFrame(rows, "station_id long, scraped_at timestamp, available_bikes int")
+    readings = bikes.selectExpr("*", "to_date(scraped_at) AS scraped_date", "5 AS available_stands", "16 AS capacity", "'OPEN' AS status")
+    as_of = T0 + dt.timedelta(days=7, minutes=3)
+    sums = hist.hourly_sums(readings, as_of)
+    plain, summed = (
+        sorted(map(str, hist.weekly_profile(readings, as_of, hourly=x).collect())) for x in (None, sums)
+    )
+    assert plain == summed and any("station_id=9" in x and "average=None" in x for x in plain)
+
+
+def test_analytics_frees_history_of_repeats_once(spark, small, monkeypatch):
+    calls, recent = [], hist.recent_readings
+    monkeypatch.setattr(hist, "recent_readings", lambda *args: calls.append(args) or recent(*args))
+    assert model.analytics_run(spark, small).count() > 0
+    assert len(calls) == 1
